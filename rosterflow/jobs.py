@@ -10,9 +10,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from rosterflow import defaults
-from rosterflow.operators import audit, quality, reports, upsert
+from rosterflow.functions import client_id_of, file_name_of
+from rosterflow.operators import (
+    approx,
+    audit,
+    changelog,
+    history,
+    identity,
+    monitoring,
+    privacy,
+    profiling,
+    quality,
+    reports,
+    rules,
+    upsert,
+)
+from rosterflow.plans import member_table
+from rosterflow.schemas import MEMBER_COLUMNS
 from rosterflow.sources.tables import read_table
+from rosterflow.session import new_work_dir
+
+# Monitoring clock for the freshness check.
+FRESHNESS_NOW = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Business dates before this are a backfill.
+BACKFILL_BEFORE = "2025-01-01"
+# Change-log version the point-in-time view is rebuilt at.
+AS_OF_VERSION = 60
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +59,18 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ingest_ledger")
 
 
+def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "client_registry")
+
+
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "member_changes")
+
+
+def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _split(spark, tables_dir).valid
+
+
 # --- feed validation -------------------------------------------------------------------
 
 
@@ -113,3 +153,218 @@ def age_gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def master_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member keys held by more than one member-table row."""
     return reports.master_key_duplicates(_members(spark, tables_dir))
+
+
+# --- member table writes ---------------------------------------------------------------
+
+
+def scd1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid feed into the member table and store the new table."""
+    merged = upsert.scd1_upsert(_members(spark, tables_dir), _valid(spark, tables_dir))
+    return member_table.store(merged, new_work_dir(spark, "members"))
+
+
+def silver_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the member table from the valid feed: one row per member key."""
+    empty = spark.createDataFrame([], _members(spark, tables_dir).select(*MEMBER_COLUMNS).schema)
+    loaded = upsert.scd1_upsert(empty, _valid(spark, tables_dir))
+    return member_table.store(loaded, new_work_dir(spark, "members"))
+
+
+def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay feed rows of business dates before 2025 into the member table."""
+    valid = _valid(spark, tables_dir).where(F.col("creation_date") < F.lit(BACKFILL_BEFORE).cast("date"))
+    merged = upsert.scd1_upsert(_members(spark, tables_dir), valid)
+    return member_table.store(merged, new_work_dir(spark, "members"))
+
+
+# --- feed profiling --------------------------------------------------------------------
+
+
+def client_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, records, valid rows and members per client and business date."""
+    feed = _feed(spark, tables_dir)
+    return profiling.client_daily_volume(quality.normalize_feed(feed), quality.split_feed(feed, defaults.RUN_TIME).valid)
+
+
+def client_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth-date layouts each client uses, and how many parse."""
+    return profiling.client_format_profile(_raw_with_client(spark, tables_dir))
+
+
+def _raw_with_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = _feed(spark, tables_dir)
+    return feed.withColumn("client_id", client_id_of(file_name_of("file_path")))
+
+
+def dob_layout_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered clients whose records mostly use another birth-date layout than configured."""
+    profile = profiling.client_format_profile(_raw_with_client(spark, tables_dir))
+    return profiling.dob_layout_mismatch(profile, _registry(spark, tables_dir))
+
+
+def cross_client_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member ids that arrive from more than one client."""
+    return profiling.cross_client_members(_valid(spark, tables_dir))
+
+
+def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member ids with conflicting rows inside one file."""
+    return profiling.key_conflicts(_valid(spark, tables_dir))
+
+
+def future_dob_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows born after their file's business date."""
+    return profiling.future_dob_members(_valid(spark, tables_dir))
+
+
+def plan_membership_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct members per plan and business month."""
+    return profiling.plan_membership_by_month(_valid(spark, tables_dir))
+
+
+def shared_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone numbers shared by several member ids."""
+    return profiling.shared_contacts(_valid(spark, tables_dir))
+
+
+def suspect_member_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member ids carried by many different people (placeholders)."""
+    return profiling.suspect_member_ids(_valid(spark, tables_dir))
+
+
+def name_variant_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member keys that differ only in name case or surrounding spaces."""
+    return profiling.name_variant_keys(_valid(spark, tables_dir))
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per client, file and reason."""
+    return profiling.quarantine_reason_counts(_split(spark, tables_dir).quarantine)
+
+
+def client_rules_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records failing their client's configured rules."""
+    return rules.client_rules_check(_feed(spark, tables_dir), read_table(spark, tables_dir, "client_rules"))
+
+
+# --- history and identity --------------------------------------------------------------
+
+
+def member_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 versions of each key's contact and plan values."""
+    return history.member_scd2_history(_valid(spark, tables_dir))
+
+
+def plan_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan switches between consecutive history versions."""
+    return history.plan_transitions(history.member_scd2_history(_valid(spark, tables_dir)))
+
+
+def member_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member keys grouped into likely-same-person clusters."""
+    return identity.member_identity_clusters(_valid(spark, tables_dir))
+
+
+# --- ledger and landing monitoring -----------------------------------------------------
+
+
+def error_rate_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and overall invalid share per client."""
+    return monitoring.error_rate_by_client(_ledger(spark, tables_dir))
+
+
+def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows above their client's invalid-share threshold."""
+    return monitoring.quality_alerts(_ledger(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def freshness_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active clients overdue for a file."""
+    return monitoring.freshness_alerts(_ledger(spark, tables_dir), _registry(spark, tables_dir), FRESHNESS_NOW)
+
+
+def invalid_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files far above their client's usual invalid share."""
+    return monitoring.invalid_rate_anomalies(_ledger(spark, tables_dir))
+
+
+def ledger_duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows written more than once."""
+    return monitoring.ledger_duplicate_runs(_ledger(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries more than two days after their business date."""
+    return monitoring.late_arrivals(read_table(spark, tables_dir, "landing_files"))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing paths delivered more than once."""
+    return monitoring.redelivered_files(read_table(spark, tables_dir, "landing_files"))
+
+
+def missing_file_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business days in 2025 on which an active client sent no file."""
+    paths = (
+        _feed(spark, tables_dir)
+        .select("file_path")
+        .unionByName(read_table(spark, tables_dir, "landing_files").select("file_path"))
+    )
+    return monitoring.missing_file_days(_registry(spark, tables_dir), paths)
+
+
+# --- change log ------------------------------------------------------------------------
+
+
+def commit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commit: time and counts of inserts, updates and deletes."""
+    return changelog.commit_summary(_changes(spark, tables_dir))
+
+
+def membership_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member rows added and removed per client and month."""
+    return changelog.membership_churn(_changes(spark, tables_dir))
+
+
+def members_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member table as of change-log version 60."""
+    return changelog.members_as_of(_members(spark, tables_dir), _changes(spark, tables_dir), AS_OF_VERSION)
+
+
+# --- privacy ---------------------------------------------------------------------------
+
+
+def member_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable surrogate token per member id."""
+    return privacy.member_tokens(_members(spark, tables_dir), defaults.SALT)
+
+
+def protect_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member table as the analyst role may see it."""
+    return privacy.protect_pii(
+        _members(spark, tables_dir), read_table(spark, tables_dir, "access_policy"), "analyst", defaults.SALT
+    )
+
+
+# --- approximate -----------------------------------------------------------------------
+
+
+def approx_members_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct members per client in the valid feed."""
+    return approx.approx_members_per_client(_valid(spark, tables_dir))
+
+
+def approx_top_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIP codes with the most (estimated) distinct members in the valid feed."""
+    return approx.approx_top_zips(_valid(spark, tables_dir))
+
+
+def approx_dob_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate birth-date quartiles per client."""
+    return approx.approx_dob_quantiles(_members(spark, tables_dir))
+
+
+def sample_quarantine_per_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 100 random quarantined rows per reason."""
+    return approx.sample_per_reason(_split(spark, tables_dir).quarantine, k=100)

@@ -29,7 +29,8 @@ normalized_feed AS (
     CASE WHEN len(string_split(regexp_extract(file_path, '[^/]*$'), '_')) >= 2
           AND regexp_full_match(substr(string_split(regexp_extract(file_path, '[^/]*$'), '_')[2], 1, 10), '\d{4}-\d{2}-\d{2}')
          THEN CAST(try_strptime(substr(string_split(regexp_extract(file_path, '[^/]*$'), '_')[2], 1, 10), '%Y-%m-%d') AS DATE)
-    END AS creation_date
+    END AS creation_date,
+    enrollment_rows.dob AS raw_dob
   FROM enrollment_rows
 ),
 tagged_feed AS (
@@ -58,4 +59,27 @@ quarantine_feed AS (
          file_path, quarantine_reason, ingestion_time
   FROM tagged_feed
   WHERE len(quarantine_reason) > 0
+),
+first_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY member_id, first_name, last_name
+      ORDER BY creation_date, file_name, phone NULLS FIRST, email NULLS FIRST, zip5 NULLS FIRST,
+               plan_id NULLS FIRST, dob NULLS FIRST, gender NULLS FIRST) AS rn
+    FROM valid_feed) WHERE rn = 1
+),
+newest_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY member_id, first_name, last_name
+      ORDER BY creation_date DESC, file_name, phone NULLS FIRST, email NULLS FIRST, zip5 NULLS FIRST,
+               plan_id NULLS FIRST, dob NULLS FIRST, gender NULLS FIRST) AS rn
+    FROM valid_feed) WHERE rn = 1
+),
+collapsed_feed AS (
+  SELECT f.member_id, f.first_name, f.last_name, f.dob, f.gender, n.phone, n.email, n.zip5, n.plan_id,
+         f.file_name, f.client_id, n.creation_date, n.ingestion_time
+  FROM first_rows f JOIN newest_rows n
+    ON f.member_id IS NOT DISTINCT FROM n.member_id AND f.first_name IS NOT DISTINCT FROM n.first_name
+   AND f.last_name IS NOT DISTINCT FROM n.last_name
 )

@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FEED_VIEWS = ["normalized_feed", "tagged_feed", "valid_feed", "quarantine_feed"]
+_FEED_VIEWS = ["normalized_feed", "tagged_feed", "valid_feed", "quarantine_feed", "collapsed_feed"]
 
 
 def _find(name: str) -> Path:
