@@ -25,24 +25,34 @@ from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_KEY, UPDATABLE_COLUMNS
 _TIE_BREAK = ["phone", "email", "zip5", "plan_id", "dob", "gender"]
 
 
-def collapse_source(source: DataFrame) -> DataFrame:
+def collapse_source(
+    source: DataFrame, order: list[str] | None = None, extra_fixed: list[str] | None = None
+) -> DataFrame:
     """One row per member key: fixed columns from the first row, updatable from the newest.
 
+    ``order`` lists the columns giving the order files are applied in; the default is
+    ``(creation_date, file_name)``. A stream passes its arrival order instead. The newest
+    row is the latest creation date, then the earliest in that order. ``extra_fixed``
+    columns travel with the first row.
+
     Uses ``min`` over structs (partial aggregation, so a key holding a large share of the
     rows never lands whole in one task). Struct ordering puts NULL fields first.
     """
+    order = order or ["creation_date", "file_name"]
+    extra_fixed = extra_fixed or []
     first = F.min(
         F.struct(
-            F.col("creation_date").alias("d"),
+            *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
             F.col("file_name").alias("f"),
             *[F.col(c).alias(f"t_{c}") for c in _TIE_BREAK],
             F.col("client_id").alias("client_id"),
+            *[F.col(c).alias(f"x_{c}") for c in extra_fixed],
         )
     ).alias("first")
     newest = F.min(
         F.struct(
             (-F.unix_date("creation_date")).alias("d"),
-            F.col("file_name").alias("f"),
+            *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
             *[F.col(c).alias(f"t_{c}") for c in _TIE_BREAK],
             F.col("creation_date").alias("creation_date"),
             F.col("ingestion_time").alias("ingestion_time"),
@@ -61,6 +71,7 @@ def collapse_source(source: DataFrame) -> DataFrame:
         F.col("first.client_id").alias("client_id"),
         F.col("newest.creation_date").alias("creation_date"),
         F.col("newest.ingestion_time").alias("ingestion_time"),
+        *[F.col(f"first.x_{c}").alias(c) for c in extra_fixed],
     )
 
 
@@ -80,9 +91,9 @@ def _match_target(target: DataFrame, collapsed: DataFrame) -> DataFrame:
     return joined.withColumn("_newer", newer)
 
 
-def _apply(joined: DataFrame) -> list[Column]:
+def _apply(joined: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> list[Column]:
     out = []
-    for c in MEMBER_COLUMNS:
+    for c in columns:
         if c in UPDATABLE_COLUMNS:
             out.append(F.when(F.col("_newer"), F.col(f"s_{c}")).otherwise(F.col(c)).alias(c))
         else:
@@ -90,22 +101,33 @@ def _apply(joined: DataFrame) -> list[Column]:
     return out
 
 
-def _inserts(target: DataFrame, collapsed: DataFrame) -> DataFrame:
+def _inserts(target: DataFrame, collapsed: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> DataFrame:
     # Reduce the target to its distinct keys first, so a key repeated many times in the
     # target is one row on the anti-join's build side.
     keys = target.select(*MEMBER_KEY).distinct()
-    return collapsed.join(keys, null_safe_match(collapsed, keys, MEMBER_KEY), "left_anti").select(
-        *MEMBER_COLUMNS
-    )
+    return collapsed.join(keys, null_safe_match(collapsed, keys, MEMBER_KEY), "left_anti").select(*columns)
 
 
-def scd1_upsert(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The member table after merging ``source`` (valid feed rows) into ``target``."""
-    target = target.select(*MEMBER_COLUMNS)
-    collapsed = collapse_source(source.select(*MEMBER_COLUMNS))
+def scd1_upsert(
+    target: DataFrame,
+    source: DataFrame,
+    order: list[str] | None = None,
+    extra_fixed: list[str] | None = None,
+) -> DataFrame:
+    """The member table after merging ``source`` (valid feed rows) into ``target``.
+
+    ``order``: file application order (see ``collapse_source``). ``extra_fixed``: further
+    columns both sides carry, set on insert and never updated.
+    """
+    extra_fixed = extra_fixed or []
+    columns = MEMBER_COLUMNS + extra_fixed
+    order = order or ["creation_date", "file_name"]
+    target = target.select(*columns)
+    src_cols = list(dict.fromkeys(MEMBER_COLUMNS + extra_fixed + [c for c in order]))
+    collapsed = collapse_source(source.select(*src_cols), order, extra_fixed)
     joined = _match_target(target, collapsed)
-    updated = joined.select(*_apply(joined))
-    return updated.unionByName(_inserts(target, collapsed))
+    updated = joined.select(*_apply(joined, columns))
+    return updated.unionByName(_inserts(target, collapsed, columns))
 
 
 def change_feed(target: DataFrame, source: DataFrame) -> DataFrame:
