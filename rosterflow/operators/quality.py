@@ -56,22 +56,7 @@ VALID_COLUMNS = [
 
 def normalize_feed(raw: DataFrame, dob_parser=parse_dob) -> DataFrame:
     """Type and standardize every raw record; one output row per input row."""
-    file_name = file_name_of("file_path")
-    return raw.select(
-        member_id_int("member_id").alias("member_id"),
-        "first_name",
-        "last_name",
-        dob_parser("dob").alias("dob"),
-        normalize_gender("gender").alias("gender"),
-        normalize_phone("phone").alias("phone"),
-        "email",
-        normalize_zip("zip5").alias("zip5"),
-        "plan_id",
-        "file_path",
-        file_name.alias("file_name"),
-        client_id_of(file_name).alias("client_id"),
-        creation_date_of(file_name).alias("creation_date"),
-    )
+    return _normalize_keep(raw, [], dob_parser)
 
 
 def eligible(member_id: Column, plan_id: Column) -> Column:
@@ -90,6 +75,33 @@ def reasons_column() -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(text)) for cond, text in checks]))
 
 
+def tag_with_time(raw: DataFrame, run_time: dt.datetime, dob_parser=parse_dob, keep: list[str] | None = None) -> DataFrame:
+    """Normalize, tag reasons and stamp the run time; ``keep`` carries raw columns through."""
+    norm = _normalize_keep(raw, keep or [], dob_parser)
+    return tag_reasons(norm).withColumn("ingestion_time", _run_time_col(run_time))
+
+
+def _normalize_keep(raw: DataFrame, keep: list[str], dob_parser) -> DataFrame:
+    renamed = raw.select(*FEED_FIELDS, "file_path", *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    file_name = file_name_of("file_path")
+    return renamed.select(
+        member_id_int("member_id").alias("member_id"),
+        "first_name",
+        "last_name",
+        dob_parser("dob").alias("dob"),
+        normalize_gender("gender").alias("gender"),
+        normalize_phone("phone").alias("phone"),
+        "email",
+        normalize_zip("zip5").alias("zip5"),
+        "plan_id",
+        "file_path",
+        file_name.alias("file_name"),
+        client_id_of(file_name).alias("client_id"),
+        creation_date_of(file_name).alias("creation_date"),
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
+    )
+
+
 def tag_reasons(normalized: DataFrame) -> DataFrame:
     """Add ``quarantine_reason`` to a normalized feed."""
     return normalized.withColumn("quarantine_reason", reasons_column())
@@ -113,6 +125,12 @@ def _run_time_col(run_time: dt.datetime) -> Column:
     return F.lit(run_time).cast("timestamp")
 
 
+def valid_rows_by_file(tagged: DataFrame, extra: list[str]) -> DataFrame:
+    """Distinct valid rows per file, keeping ``extra`` per-file columns (such as the path
+    and arrival time a stream needs to order files)."""
+    return tagged.where(F.size("quarantine_reason") == 0).select(*VALID_COLUMNS, *extra).distinct()
+
+
 def split_feed(raw: DataFrame, run_time: dt.datetime, dob_parser=parse_dob) -> FeedSplit:
     """Validate a raw feed and split it.
 
