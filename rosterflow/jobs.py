@@ -30,7 +30,7 @@ from rosterflow.operators import (
     rules,
     upsert,
 )
-from rosterflow.plans import member_table
+from rosterflow.plans import maintenance, member_table, versioned
 from rosterflow.schemas import MEMBER_COLUMNS
 from rosterflow.sources.tables import read_table
 from rosterflow.session import new_work_dir
@@ -368,3 +368,40 @@ def approx_dob_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_quarantine_per_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 100 random quarantined rows per reason."""
     return approx.sample_per_reason(_split(spark, tables_dir).quarantine, k=100)
+
+
+# --- member-table maintenance ----------------------------------------------------------
+
+
+def partitioned_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the member table partitioned by business date and client, and read it back."""
+    path = new_work_dir(spark, "members-partitioned")
+    maintenance.write_partitioned(_members(spark, tables_dir), path)
+    return maintenance.read_partitioned(spark, path)
+
+
+def purge_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove the largest client's rows and store the rewritten member table."""
+    members = _members(spark, tables_dir)
+    client = maintenance.largest_client(members)
+    return member_table.store(maintenance.purge_client(members, client), new_work_dir(spark, "members"))
+
+
+def erase_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove one member id (the smallest in both the table and its log) from the member
+    table and the change log, storing both rewritten."""
+    members, changes = _members(spark, tables_dir), _changes(spark, tables_dir)
+    member_id = maintenance.smallest_shared_member(members, changes)
+    work = new_work_dir(spark, "erase")
+    maintenance.erase_member(changes, member_id).write.parquet(f"{work}/member_changes")
+    return member_table.store(maintenance.erase_member(members, member_id), f"{work}/members")
+
+
+def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct members per client, kept current by applying the change log's deltas to a
+    stored gold state instead of recounting the member table."""
+    members, changes = _members(spark, tables_dir), _changes(spark, tables_dir)
+    gold_dir = new_work_dir(spark, "gold")
+    versioned.write_version(maintenance.gold_state(members), gold_dir, 0)
+    state = maintenance.update_gold(spark, gold_dir, maintenance.gold_delta(members, changes))
+    return maintenance.gold_members(state)
