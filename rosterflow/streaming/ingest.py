@@ -105,10 +105,8 @@ class StreamIngest:
         return f"{self.state_dir}/{name}"
 
     def members_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        done = [v for v in versioned.complete_versions(spark, self._dir("members")) if v < batch_id]
-        if not done:
-            return self.base_members
-        return spark.read.parquet(versioned.version_path(self._dir("members"), done[-1])).select(*MEMBER_COLUMNS)
+        before = versioned.read_latest(spark, self._dir("members"), below=batch_id)
+        return self.base_members if before is None else before.select(*MEMBER_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
