@@ -405,3 +405,8 @@ def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     versioned.write_version(maintenance.gold_state(members), gold_dir, 0)
     state = maintenance.update_gold(spark, gold_dir, maintenance.gold_delta(members, changes))
     return maintenance.gold_members(state)
+
+
+def member_counts_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct member ids per client without the id list (for very large clients)."""
+    return reports.member_counts_per_client(_members(spark, tables_dir))
