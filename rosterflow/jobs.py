@@ -166,8 +166,8 @@ def scd1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of the member table from the valid feed: one row per member key."""
-    empty = spark.createDataFrame([], _members(spark, tables_dir).select(*MEMBER_COLUMNS).schema)
-    loaded = upsert.scd1_upsert(empty, _valid(spark, tables_dir))
+    # With no target every key is an insert, so the load is the collapsed source alone.
+    loaded = upsert.collapse_source(_valid(spark, tables_dir).select(*MEMBER_COLUMNS))
     return member_table.store(loaded, new_work_dir(spark, "members"))
 
 
