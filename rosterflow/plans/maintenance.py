@@ -103,6 +103,6 @@ def update_gold(spark: SparkSession, gold_dir: str, delta: DataFrame) -> DataFra
     versions = versioned.complete_versions(spark, gold_dir)
     if not versions:
         raise ValueError(f"no gold state under {gold_dir}; build one with gold_state first")
-    state = spark.read.schema(GOLD_DDL).parquet(versioned.version_path(gold_dir, versions[-1]))
-    versioned.write_version(apply_gold_delta(state, delta), gold_dir, versions[-1] + 1)
-    return spark.read.schema(GOLD_DDL).parquet(versioned.version_path(gold_dir, versions[-1] + 1))
+    state = versioned.read_version(spark, gold_dir, versions[-1], GOLD_DDL)
+    path = versioned.write_version(apply_gold_delta(state, delta), gold_dir, versions[-1] + 1)
+    return spark.read.schema(GOLD_DDL).parquet(path)
