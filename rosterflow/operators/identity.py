@@ -58,9 +58,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
 
 def member_identity_clusters(valid: DataFrame) -> DataFrame:
     """Per distinct key: its cluster id (smallest non-NULL member id in the component) and size."""
-    keys = valid.select(*MEMBER_KEY).distinct().select(F.struct(*MEMBER_KEY).alias("node"))
-    edges = key_attribute_edges(valid).select(F.struct(*MEMBER_KEY).alias("node"), "attr")
-    labels = connected_labels(keys, edges)
+    # Keys and edges both come from the same projection of the valid rows; keep it once.
+    base = valid.select(*MEMBER_KEY, "email", "dob", "phone").persist()
+    try:
+        keys = base.select(*MEMBER_KEY).distinct().select(F.struct(*MEMBER_KEY).alias("node"))
+        edges = key_attribute_edges(base).select(F.struct(*MEMBER_KEY).alias("node"), "attr")
+        labels = connected_labels(keys, edges)
+    finally:
+        base.unpersist()
     clusters = labels.groupBy("label").agg(
         F.min("node.member_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
