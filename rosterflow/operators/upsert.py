@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import null_safe_match
+from rosterflow.session import checkpoint_root
 from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_KEY, UPDATABLE_COLUMNS
 
 _TIE_BREAK = ["phone", "email", "zip5", "plan_id", "dob", "gender"]
@@ -75,6 +76,16 @@ def collapse_source(
     )
 
 
+def collapse_once(source: DataFrame, order: list[str] | None = None, extra_fixed: list[str] | None = None) -> DataFrame:
+    """``collapse_source``, computed once and stored as a reliable checkpoint.
+
+    The upsert reads the collapsed source twice (updates and inserts) with different
+    column needs, so Spark would otherwise validate and aggregate the feed twice.
+    """
+    checkpoint_root(source.sparkSession)
+    return collapse_source(source, order, extra_fixed).checkpoint()
+
+
 def _match_target(target: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Every target row with the collapsed source row of its key (or NULLs), plus a flag
     telling whether the source is strictly newer."""
@@ -124,7 +135,7 @@ def scd1_upsert(
     order = order or ["creation_date", "file_name"]
     target = target.select(*columns)
     src_cols = list(dict.fromkeys(MEMBER_COLUMNS + extra_fixed + [c for c in order]))
-    collapsed = collapse_source(source.select(*src_cols), order, extra_fixed)
+    collapsed = collapse_once(source.select(*src_cols), order, extra_fixed)
     joined = _match_target(target, collapsed)
     updated = joined.select(*_apply(joined, columns))
     return updated.unionByName(_inserts(target, collapsed, columns))
@@ -134,7 +145,7 @@ def change_feed(target: DataFrame, source: DataFrame) -> DataFrame:
     """Row-level changes ``scd1_upsert`` makes: an ``insert`` row per inserted key, and an
     ``update_preimage`` / ``update_postimage`` pair per target row it updates."""
     target = target.select(*MEMBER_COLUMNS)
-    collapsed = collapse_source(source.select(*MEMBER_COLUMNS))
+    collapsed = collapse_once(source.select(*MEMBER_COLUMNS))
     joined = _match_target(target, collapsed).where(F.col("_newer"))
     pre = F.struct(*[F.col(c) for c in MEMBER_COLUMNS], F.lit("update_preimage").alias("_change_type"))
     post = F.struct(*_apply(joined), F.lit("update_postimage").alias("_change_type"))
