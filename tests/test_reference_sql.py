@@ -10,6 +10,7 @@ from rosterflow import jobs, reference_sql
 from tests.compare import assert_same, duck
 
 NAMES = [n for n in reference_sql.available() if hasattr(jobs, n)]
+# These write tables; the SQL states the rows the written table must hold.
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
