@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import attach_lookup
 from rosterflow.schemas import FEED_FIELDS
-from rosterflow.sources.landing import CSV_OPTIONS, field_count, file_lines, plain_path
+from rosterflow.sources.landing import CSV_OPTIONS, field_count, file_lines
 
 
 def _registered():
@@ -47,21 +48,12 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "fields", field_count(F.col("line")).cast("int")
     )
     return (
-        records.join(expected, ["file_path"])
+        attach_lookup(records, expected, ["file_path"], how="inner")
         .where(F.col("fields") != F.col("expected"))
         .select("file_path", "line_number", "fields", "expected", "line")
     )
 
 
-def _file_texts(spark: SparkSession, paths, root: str | None) -> DataFrame:
-    """One row per file: ``file_path`` and its ``lines`` (line ends removed)."""
-    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True).select(
-        plain_path(F.col("_metadata.file_path"), root).alias("file_path"), "value"
-    )
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return files.select("file_path", F.split(body, r"\r?\n").alias("lines"))
-
-
 def evolve_schema(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
     """Records bound to columns by header name (trimmed, lower-cased) instead of position.
 
@@ -69,28 +61,27 @@ def evolve_schema(spark: SparkSession, paths, root: str | None = None) -> DataFr
     appearance over files sorted by path, then ``file_path``; all strings. Files lacking a
     column give NULL there; fields beyond a file's header are dropped.
     """
-    texts = _file_texts(spark, paths, root)
-    header = F.transform(
-        F.split(F.col("lines")[0], ","), lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", ""))
+    lines = file_lines(spark, paths, root)
+    headers = lines.where(F.col("line_number") == 1).select(
+        "file_path",
+        F.transform(F.split("line", ","), lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", ""))).alias("header"),
     )
-    texts = texts.withColumn("header", header)
     # The output schema depends on the headers present: gather the distinct header names
-    # with their first appearance (a small aggregate) to build it.
+    # with their first appearance (a small aggregate, one row per name) to build it.
     seen = (
-        texts.select("file_path", F.posexplode("header").alias("pos", "name"))
+        headers.select("file_path", F.posexplode("header").alias("pos", "name"))
         .groupBy("name")
         .agg(F.min(F.struct("file_path", "pos")).alias("first"), F.max("pos").alias("max_pos"))
         .collect()
     )
-    extra = [r["name"] for r in sorted(seen, key=lambda r: (r["first"]["file_path"], r["first"]["pos"])) if r["name"] not in FEED_FIELDS]
+    ordered = sorted(seen, key=lambda r: (r["first"]["file_path"], r["first"]["pos"]))
+    extra = [r["name"] for r in ordered if r["name"] not in FEED_FIELDS]
     width = max([r["max_pos"] for r in seen], default=0) + 1
     wide_schema = ", ".join(f"c{i} string" for i in range(width))
-    records = texts.select(
-        "file_path", "header", F.posexplode("lines").alias("pos", "line")
-    ).where((F.col("pos") > 0) & (F.col("line") != ""))
-    parsed = records.withColumn(
-        "f", F.from_csv(F.col("line"), wide_schema, {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "recursiveFileLookup")})
-    )
+    records = lines.where((F.col("line_number") > 1) & (F.col("line") != ""))
+    records = attach_lookup(records, headers, ["file_path"], how="inner")
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "recursiveFileLookup")}
+    parsed = records.withColumn("f", F.from_csv(F.col("line"), wide_schema, options))
     fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
     out = []
     for name in FEED_FIELDS + extra:

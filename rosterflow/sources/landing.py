@@ -5,8 +5,8 @@ Files are read with Spark's own sources, so listing and reading run on the clust
 * ``csv_scan`` uses the CSV source with the fixed nine-string schema (splittable, so a
   large file is read by many tasks);
 * ``file_manifest`` uses the ``binaryFile`` source and hashes bytes on the executors;
-* header- and line-level checks use the text source with ``wholetext`` (one row per file),
-  since they need each line's position in its file.
+* header- and line-level checks use the splittable text source and rebuild each line's
+  number from its split's offset.
 
 ``file_path`` is reported without scheme or URL encoding, relative to ``root`` when given
 (so ``<root>/landing/inbound/x.csv`` is reported as ``/landing/inbound/x.csv``).
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import attach_lookup
+
 from rosterflow.schemas import FEED_FIELDS, RAW_SCHEMA_DDL
 
 # CSV reading options: header skipped whatever it says (the schema is fixed and binds by
@@ -84,15 +86,27 @@ def file_manifest(
 
 def file_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
     """Every line of every file: ``file_path``, 1-based ``line_number``, ``line`` without its
-    line end (``\\n`` or ``\\r\\n``). A final empty piece after the last line end is dropped."""
-    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True).select(
-        plain_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value")
+    line end (``\n`` or ``\r\n``).
+
+    Read with the splittable text source, so a large file is spread over many tasks (no
+    per-file size limit). A line's number is its split's offset within the file (lines in
+    earlier splits, from a small per-split count) plus its position within the split, which
+    ``monotonically_increasing_id`` gives as consecutive ids in read order.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
+        plain_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    lines = files.select(
-        "file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
+    splits = raw.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "file_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    lines = attach_lookup(raw, splits, ["file_path", "_block"], how="inner")
+    number = F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)
+    return lines.select("file_path", number.cast("int").alias("line_number"), "line")
 
 
 def field_count(line: Column) -> Column:
