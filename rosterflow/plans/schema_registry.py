@@ -68,3 +68,31 @@ def apply_additions(members: DataFrame, report: DataFrame) -> DataFrame:
         if c not in members.columns:
             members = members.withColumn(c, F.lit(None).cast("string"))
     return members
+
+
+class SchemaConflictError(ValueError):
+    """A column exists on both sides with different types (a breaking change)."""
+
+
+def align_schemas(target: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both frames the union of their columns before an upsert or append.
+
+    New columns are accepted and are NULL on the side lacking them (old rows); a column
+    whose type differs between the two sides is rejected. The target's column order comes
+    first, then new columns in the incoming order.
+    """
+    t_types = {f.name: f.dataType for f in target.schema.fields}
+    i_types = {f.name: f.dataType for f in incoming.schema.fields}
+    clashes = sorted(c for c in t_types.keys() & i_types.keys() if t_types[c] != i_types[c])
+    if clashes:
+        raise SchemaConflictError(
+            "type changes are not accepted: "
+            + ", ".join(f"{c} {t_types[c].simpleString()} -> {i_types[c].simpleString()}" for c in clashes)
+        )
+    order = list(t_types) + [c for c in i_types if c not in t_types]
+
+    def widen(df: DataFrame, types: dict) -> DataFrame:
+        all_types = {**i_types, **t_types}
+        return df.select(*[F.col(c) if c in types else F.lit(None).cast(all_types[c]).alias(c) for c in order])
+
+    return widen(target, t_types), widen(incoming, i_types)
