@@ -57,20 +57,32 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
 
 
 def member_identity_clusters(valid: DataFrame) -> DataFrame:
-    """Per distinct key: its cluster id (smallest non-NULL member id in the component) and size."""
+    """Per distinct key: its cluster id (smallest non-NULL member id in the component) and size.
+
+    Keys get compact ``long`` node ids once (materialized by a checkpoint, so they are
+    stable under recomputation); every propagation round then joins and takes minimums
+    over longs, which Spark hash-aggregates.
+    """
+    spark = valid.sparkSession
+    checkpoint_root(spark)
     # Keys and edges both come from the same projection of the valid rows; keep it once.
     base = valid.select(*MEMBER_KEY, "email", "dob", "phone").persist()
     try:
-        keys = base.select(*MEMBER_KEY).distinct().select(F.struct(*MEMBER_KEY).alias("node"))
-        edges = key_attribute_edges(base).select(F.struct(*MEMBER_KEY).alias("node"), "attr")
-        labels = connected_labels(keys, edges)
+        keys = base.select(*MEMBER_KEY).distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+        pairs = key_attribute_edges(base)
+        ids = keys.select(*[F.col(k).alias(f"k_{k}") for k in MEMBER_KEY], F.col("node"))
+        cond = [pairs[k].eqNullSafe(ids[f"k_{k}"]) for k in MEMBER_KEY]
+        edges = pairs.join(ids, cond).select("node", "attr")
+        labels = connected_labels(keys.select("node"), edges)
     finally:
         base.unpersist()
-    clusters = labels.groupBy("label").agg(
-        F.min("node.member_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    clusters = (
+        labels.join(keys, ["node"])
+        .groupBy("label")
+        .agg(F.min("member_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     )
-    return labels.join(clusters, ["label"]).select(
-        *[F.col(f"node.{k}").alias(k) for k in MEMBER_KEY],
+    return labels.join(clusters, ["label"]).join(keys, ["node"]).select(
+        *MEMBER_KEY,
         F.col("cluster_id").cast("int").alias("cluster_id"),
         F.col("cluster_size").cast("bigint").alias("cluster_size"),
     )
