@@ -19,12 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import null_safe_match
+from rosterflow.operators.joins import null_safe_match, small_enough_to_broadcast
 from rosterflow.session import checkpoint_root
 from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_KEY, UPDATABLE_COLUMNS
 
 _TIE_BREAK = ["phone", "email", "zip5", "plan_id", "dob", "gender"]
 
+# A collapsed source (whole member rows) is broadcast only up to this many rows.
+SOURCE_BROADCAST_MAX_ROWS = 250_000
+
 
 def collapse_source(
     source: DataFrame, order: list[str] | None = None, extra_fixed: list[str] | None = None
@@ -86,14 +89,17 @@ def collapse_once(source: DataFrame, order: list[str] | None = None, extra_fixed
     return collapse_source(source, order, extra_fixed).checkpoint()
 
 
-def _match_target(target: DataFrame, collapsed: DataFrame) -> DataFrame:
+def _match_target(target: DataFrame, collapsed: DataFrame, small: bool = False) -> DataFrame:
     """Every target row with the collapsed source row of its key (or NULLs), plus a flag
-    telling whether the source is strictly newer."""
+    telling whether the source is strictly newer. ``small``: broadcast the source, so the
+    target is read in place rather than shuffled."""
     src = collapsed.select(
         *[F.col(k).alias(f"s_{k}") for k in MEMBER_KEY],
         *[F.col(c).alias(f"s_{c}") for c in UPDATABLE_COLUMNS],
         F.lit(True).alias("s_present"),
     )
+    if small:
+        src = F.broadcast(src)
     cond = [target[k].eqNullSafe(src[f"s_{k}"]) for k in MEMBER_KEY]
     joined = target.join(src, cond, "left")
     newer = F.coalesce(
@@ -112,10 +118,18 @@ def _apply(joined: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> list[Colum
     return out
 
 
-def _inserts(target: DataFrame, collapsed: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> DataFrame:
-    # Reduce the target to its distinct keys first, so a key repeated many times in the
-    # target is one row on the anti-join's build side.
-    keys = target.select(*MEMBER_KEY).distinct()
+def _inserts(
+    target: DataFrame, collapsed: DataFrame, columns: list[str] = MEMBER_COLUMNS, small: bool = False
+) -> DataFrame:
+    """Collapsed source rows whose key the target lacks."""
+    keys = target.select(*MEMBER_KEY)
+    if small:
+        # Keep only target keys the (broadcast) source has: a map-side filter of the target,
+        # so only matching keys are de-duplicated and shuffled.
+        src_keys = F.broadcast(collapsed.select(*MEMBER_KEY))
+        keys = keys.join(src_keys, null_safe_match(keys, src_keys, MEMBER_KEY), "left_semi")
+    # Distinct keys, so a key repeated many times in the target is one build-side row.
+    keys = keys.distinct()
     return collapsed.join(keys, null_safe_match(collapsed, keys, MEMBER_KEY), "left_anti").select(*columns)
 
 
@@ -136,9 +150,10 @@ def scd1_upsert(
     target = target.select(*columns)
     src_cols = list(dict.fromkeys(MEMBER_COLUMNS + extra_fixed + [c for c in order]))
     collapsed = collapse_once(source.select(*src_cols), order, extra_fixed)
-    joined = _match_target(target, collapsed)
+    small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
+    joined = _match_target(target, collapsed, small)
     updated = joined.select(*_apply(joined, columns))
-    return updated.unionByName(_inserts(target, collapsed, columns))
+    return updated.unionByName(_inserts(target, collapsed, columns, small))
 
 
 def change_feed(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -146,11 +161,12 @@ def change_feed(target: DataFrame, source: DataFrame) -> DataFrame:
     ``update_preimage`` / ``update_postimage`` pair per target row it updates."""
     target = target.select(*MEMBER_COLUMNS)
     collapsed = collapse_once(source.select(*MEMBER_COLUMNS))
-    joined = _match_target(target, collapsed).where(F.col("_newer"))
+    small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
+    joined = _match_target(target, collapsed, small).where(F.col("_newer"))
     pre = F.struct(*[F.col(c) for c in MEMBER_COLUMNS], F.lit("update_preimage").alias("_change_type"))
     post = F.struct(*_apply(joined), F.lit("update_postimage").alias("_change_type"))
     updates = joined.select(F.inline(F.array(pre, post)))
-    inserts = _inserts(target, collapsed).withColumn("_change_type", F.lit("insert"))
+    inserts = _inserts(target, collapsed, small=small).withColumn("_change_type", F.lit("insert"))
     return updates.unionByName(inserts)
 
 
