@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from rosterflow.schemas import MEMBER_KEY
 from rosterflow.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
-
 def key_attribute_edges(valid: DataFrame) -> DataFrame:
     """Distinct (key, attribute) edges."""
     email = F.lower(F.trim(F.col("email")))
@@ -30,18 +27,19 @@ def key_attribute_edges(valid: DataFrame) -> DataFrame:
     return by_email.unionByName(by_dob_phone).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes``: one ``node`` column (any orderable type). ``edges``: ``node``, ``attr``.
     Each round: an attribute takes the minimum label of its nodes, then a node takes the
-    minimum of its own label and its attributes' labels. Stops when no label changes.
+    minimum of its own label and its attributes' labels. Labels only decrease, so this
+    stops (when no label changes) after at most as many rounds as the longest shortest path.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         attr_label = edges.join(labels, ["node"]).groupBy("attr").agg(F.min("label").alias("alabel"))
         proposed = edges.join(attr_label, ["attr"]).groupBy("node").agg(F.min("alabel").alias("plabel"))
         new = labels.join(proposed, ["node"], "left").select(
@@ -53,7 +51,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         labels = new.select("node", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def member_identity_clusters(valid: DataFrame) -> DataFrame:
