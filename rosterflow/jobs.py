@@ -410,3 +410,13 @@ def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_counts_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct member ids per client without the id list (for very large clients)."""
     return reports.member_counts_per_client(_members(spark, tables_dir))
+
+
+def reason_share_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and validation rule: failing records and their share of the client's records."""
+    return profiling.reason_share_by_client(quality.tag_reasons(quality.normalize_feed(_feed(spark, tables_dir))))
+
+
+def stale_members_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: member rows not refreshed by any file in the 180 days before 2026-01-01."""
+    return reports.stale_members_by_client(_members(spark, tables_dir))

@@ -165,3 +165,21 @@ __all__ = [
     "shared_contacts",
     "suspect_member_ids",
 ]
+
+
+def reason_share_by_client(normalized_tagged: DataFrame) -> DataFrame:
+    """Per (client, reason): records failing that rule and their share (percent) of all the
+    client's records, for upstream data-quality follow-up."""
+    per_client = normalized_tagged.groupBy("client_id").agg(F.count(F.lit(1)).alias("records"))
+    failing = (
+        normalized_tagged.select("client_id", F.explode("quarantine_reason").alias("reason"))
+        .groupBy("client_id", "reason")
+        .agg(F.count(F.lit(1)).alias("failing"))
+    )
+    return failing.join(per_client, ["client_id"]).select(
+        "client_id",
+        "reason",
+        "failing",
+        "records",
+        (F.lit(100.0) * F.col("failing") / F.col("records")).alias("share_pct"),
+    )

@@ -94,3 +94,13 @@ def master_key_duplicates(members: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
     )
+
+
+def stale_members_by_client(members: DataFrame, as_of: str = "2026-01-01", max_age_days: int = 180) -> DataFrame:
+    """Per client: member rows whose latest file (``creation_date``) is more than
+    ``max_age_days`` before ``as_of``, next to all of the client's rows."""
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("creation_date"))
+    return members.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(age > max_age_days).alias("stale_rows"),
+    )
