@@ -8,4 +8,3 @@ those tables. Everything is expressed with DataFrame operations so Catalyst plan
 the work scales out with the cluster.
 """
 
-__all__ = ["schemas"]
