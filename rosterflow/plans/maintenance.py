@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.changelog import _touched, replay_touched
+from rosterflow.operators.changelog import _touched, bucket_count, replay_touched
 from rosterflow.schemas import COMMIT_VERSION, MEMBER_COLUMNS, MEMBER_SCHEMA_DDL, CHANGE_TYPE
 from rosterflow.plans import versioned
 
@@ -78,8 +78,8 @@ def gold_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     unchanged and never recounted.
     """
     log = changes.select(*MEMBER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION).distinct()
-    _, touched, log = _touched(snapshot.select(*MEMBER_COLUMNS), log)
-    after = replay_touched(touched, log).select("client_id", "member_id", F.lit(1).alias("d"))
+    _, touched, n_keys = _touched(snapshot.select(*MEMBER_COLUMNS), log)
+    after = replay_touched(touched, log, bucket_count(snapshot.sparkSession, n_keys)).select("client_id", "member_id", F.lit(1).alias("d"))
     before = touched.select("client_id", "member_id", F.lit(-1).alias("d"))
     return after.unionByName(before).groupBy("client_id", "member_id").agg(F.sum("d").cast("bigint").alias("rows"))
 
