@@ -16,6 +16,8 @@ target are inserted. Nothing is deleted.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,89 +31,119 @@ _TIE_BREAK = ["phone", "email", "zip5", "plan_id", "dob", "gender"]
 SOURCE_BROADCAST_MAX_ROWS = 250_000
 
 
+@dataclass(frozen=True)
+class UpsertSpec:
+    """What an SCD type-1 upsert matches on and may change; defaults describe the member table.
+
+    ``key``: match columns (NULL equals NULL). ``version``: a row is replaced only by a
+    strictly greater value of it. ``updatable``: columns replaced then (the version among
+    them). Every other column of ``columns`` is fixed at insert. ``order``: the order
+    source files are applied in. ``tie_break``: remaining ties go to the smallest of these,
+    NULL first.
+    """
+
+    key: tuple[str, ...] = tuple(MEMBER_KEY)
+    version: str = "creation_date"
+    updatable: tuple[str, ...] = tuple(UPDATABLE_COLUMNS)
+    columns: tuple[str, ...] = tuple(MEMBER_COLUMNS)
+    order: tuple[str, ...] = ("creation_date", "file_name")
+    tie_break: tuple[str, ...] = tuple(_TIE_BREAK)
+
+    @property
+    def fixed(self) -> list[str]:
+        return [c for c in self.columns if c not in self.key and c not in self.updatable]
+
+
+MEMBERS = UpsertSpec()
+
+
+def _descending(c: str, dtype: str) -> Column:
+    """A value that sorts ascending in the reverse order of ``c``."""
+    if dtype == "date":
+        return -F.unix_date(F.col(c))
+    if dtype.startswith("timestamp"):
+        return -F.unix_micros(F.col(c))
+    return -F.col(c)
+
+
 def collapse_source(
-    source: DataFrame, order: list[str] | None = None, extra_fixed: list[str] | None = None
+    source: DataFrame,
+    order: list[str] | None = None,
+    extra_fixed: list[str] | None = None,
+    spec: UpsertSpec = MEMBERS,
 ) -> DataFrame:
-    """One row per member key: fixed columns from the first row, updatable from the newest.
-
-    ``order`` lists the columns giving the order files are applied in; the default is
-    ``(creation_date, file_name)``. A stream passes its arrival order instead. The newest
-    row is the latest creation date, then the earliest in that order. ``extra_fixed``
-    columns travel with the first row.
+    """One row per key: fixed columns from the first row, updatable ones from the newest.
 
-    Uses ``min`` over structs (partial aggregation, so a key holding a large share of the
-    rows never lands whole in one task). Struct ordering puts NULL fields first.
+    The first row comes first in file application order (``order``, default
+    ``spec.order``; a stream passes its arrival order). The newest row has the greatest
+    version, then comes first in that order. ``extra_fixed`` columns travel with the first
+    row. Uses ``min`` over structs (partial aggregation, so a key holding a large share of
+    the rows never lands whole in one task). Struct ordering puts NULL fields first.
     """
-    order = order or ["creation_date", "file_name"]
+    order = list(order or spec.order)
     extra_fixed = extra_fixed or []
-    first = F.min(
-        F.struct(
-            *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-            F.col("file_name").alias("f"),
-            *[F.col(c).alias(f"t_{c}") for c in _TIE_BREAK],
-            F.col("client_id").alias("client_id"),
-            *[F.col(c).alias(f"x_{c}") for c in extra_fixed],
-        )
-    ).alias("first")
+    key = list(spec.key)
+    ranked = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
+    ranked += [F.col(c).alias(f"t{i}") for i, c in enumerate(spec.tie_break)]
+    first = F.min(F.struct(*ranked, *[F.col(c).alias(f"x_{c}") for c in spec.fixed + extra_fixed])).alias("first")
+    version_type = dict(source.dtypes)[spec.version]
     newest = F.min(
         F.struct(
-            (-F.unix_date("creation_date")).alias("d"),
-            *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-            *[F.col(c).alias(f"t_{c}") for c in _TIE_BREAK],
-            F.col("creation_date").alias("creation_date"),
-            F.col("ingestion_time").alias("ingestion_time"),
+            _descending(spec.version, version_type).alias("d"),
+            *ranked,
+            *[F.col(c).alias(f"x_{c}") for c in spec.updatable],
         )
     ).alias("newest")
-    agg = source.groupBy(*MEMBER_KEY).agg(first, newest)
-    return agg.select(
-        *MEMBER_KEY,
-        F.col("first.t_dob").alias("dob"),
-        F.col("first.t_gender").alias("gender"),
-        F.col("newest.t_phone").alias("phone"),
-        F.col("newest.t_email").alias("email"),
-        F.col("newest.t_zip5").alias("zip5"),
-        F.col("newest.t_plan_id").alias("plan_id"),
-        F.col("first.f").alias("file_name"),
-        F.col("first.client_id").alias("client_id"),
-        F.col("newest.creation_date").alias("creation_date"),
-        F.col("newest.ingestion_time").alias("ingestion_time"),
-        *[F.col(f"first.x_{c}").alias(c) for c in extra_fixed],
-    )
+    agg = source.groupBy(*key).agg(first, newest)
+    out = []
+    for c in spec.columns:
+        if c in key:
+            out.append(F.col(c))
+        elif c in spec.updatable:
+            out.append(F.col(f"newest.x_{c}").alias(c))
+        else:
+            out.append(F.col(f"first.x_{c}").alias(c))
+    return agg.select(*out, *[F.col(f"first.x_{c}").alias(c) for c in extra_fixed])
 
 
-def collapse_once(source: DataFrame, order: list[str] | None = None, extra_fixed: list[str] | None = None) -> DataFrame:
+def collapse_once(
+    source: DataFrame,
+    order: list[str] | None = None,
+    extra_fixed: list[str] | None = None,
+    spec: UpsertSpec = MEMBERS,
+) -> DataFrame:
     """``collapse_source``, computed once and stored as a reliable checkpoint.
 
     The upsert reads the collapsed source twice (updates and inserts) with different
     column needs, so Spark would otherwise validate and aggregate the feed twice.
     """
     checkpoint_root(source.sparkSession)
-    return collapse_source(source, order, extra_fixed).checkpoint()
+    return collapse_source(source, order, extra_fixed, spec).checkpoint()
 
 
-def _match_target(target: DataFrame, collapsed: DataFrame, small: bool = False) -> DataFrame:
+def _match_target(target: DataFrame, collapsed: DataFrame, small: bool = False, spec: UpsertSpec = MEMBERS) -> DataFrame:
     """Every target row with the collapsed source row of its key (or NULLs), plus a flag
     telling whether the source is strictly newer. ``small``: broadcast the source, so the
     target is read in place rather than shuffled."""
     src = collapsed.select(
-        *[F.col(k).alias(f"s_{k}") for k in MEMBER_KEY],
-        *[F.col(c).alias(f"s_{c}") for c in UPDATABLE_COLUMNS],
+        *[F.col(k).alias(f"s_{k}") for k in spec.key],
+        *[F.col(c).alias(f"s_{c}") for c in spec.updatable],
         F.lit(True).alias("s_present"),
     )
     if small:
         src = F.broadcast(src)
-    cond = [target[k].eqNullSafe(src[f"s_{k}"]) for k in MEMBER_KEY]
+    cond = [target[k].eqNullSafe(src[f"s_{k}"]) for k in spec.key]
     joined = target.join(src, cond, "left")
     newer = F.coalesce(
-        F.col("s_present") & (F.col("s_creation_date") > F.col("creation_date")), F.lit(False)
+        F.col("s_present") & (F.col(f"s_{spec.version}") > F.col(spec.version)), F.lit(False)
     )
     return joined.withColumn("_newer", newer)
 
 
-def _apply(joined: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> list[Column]:
+def _apply(joined: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS) -> list[Column]:
     out = []
     for c in columns:
-        if c in UPDATABLE_COLUMNS:
+        if c in spec.updatable:
             out.append(F.when(F.col("_newer"), F.col(f"s_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
@@ -119,18 +151,19 @@ def _apply(joined: DataFrame, columns: list[str] = MEMBER_COLUMNS) -> list[Colum
 
 
 def _inserts(
-    target: DataFrame, collapsed: DataFrame, columns: list[str] = MEMBER_COLUMNS, small: bool = False
+    target: DataFrame, collapsed: DataFrame, columns: list[str], small: bool = False, spec: UpsertSpec = MEMBERS
 ) -> DataFrame:
     """Collapsed source rows whose key the target lacks."""
-    keys = target.select(*MEMBER_KEY)
+    key = list(spec.key)
+    keys = target.select(*key)
     if small:
         # Keep only target keys the (broadcast) source has: a map-side filter of the target,
         # so only matching keys are de-duplicated and shuffled.
-        src_keys = F.broadcast(collapsed.select(*MEMBER_KEY))
-        keys = keys.join(src_keys, null_safe_match(keys, src_keys, MEMBER_KEY), "left_semi")
+        src_keys = F.broadcast(collapsed.select(*key))
+        keys = keys.join(src_keys, null_safe_match(keys, src_keys, key), "left_semi")
     # Distinct keys, so a key repeated many times in the target is one build-side row.
     keys = keys.distinct()
-    return collapsed.join(keys, null_safe_match(collapsed, keys, MEMBER_KEY), "left_anti").select(*columns)
+    return collapsed.join(keys, null_safe_match(collapsed, keys, key), "left_anti").select(*columns)
 
 
 def scd1_upsert(
@@ -138,35 +171,37 @@ def scd1_upsert(
     source: DataFrame,
     order: list[str] | None = None,
     extra_fixed: list[str] | None = None,
+    spec: UpsertSpec = MEMBERS,
 ) -> DataFrame:
-    """The member table after merging ``source`` (valid feed rows) into ``target``.
+    """The table after merging ``source`` rows into ``target`` (the member table by default).
 
     ``order``: file application order (see ``collapse_source``). ``extra_fixed``: further
     columns both sides carry, set on insert and never updated.
     """
     extra_fixed = extra_fixed or []
-    columns = MEMBER_COLUMNS + extra_fixed
-    order = order or ["creation_date", "file_name"]
+    columns = list(spec.columns) + extra_fixed
+    order = list(order or spec.order)
     target = target.select(*columns)
-    src_cols = list(dict.fromkeys(MEMBER_COLUMNS + extra_fixed + [c for c in order]))
-    collapsed = collapse_once(source.select(*src_cols), order, extra_fixed)
+    src_cols = list(dict.fromkeys(columns + order))
+    collapsed = collapse_once(source.select(*src_cols), order, extra_fixed, spec)
     small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
-    joined = _match_target(target, collapsed, small)
-    updated = joined.select(*_apply(joined, columns))
-    return updated.unionByName(_inserts(target, collapsed, columns, small))
+    joined = _match_target(target, collapsed, small, spec)
+    updated = joined.select(*_apply(joined, columns, spec))
+    return updated.unionByName(_inserts(target, collapsed, columns, small, spec))
 
 
-def change_feed(target: DataFrame, source: DataFrame) -> DataFrame:
+def change_feed(target: DataFrame, source: DataFrame, spec: UpsertSpec = MEMBERS) -> DataFrame:
     """Row-level changes ``scd1_upsert`` makes: an ``insert`` row per inserted key, and an
     ``update_preimage`` / ``update_postimage`` pair per target row it updates."""
-    target = target.select(*MEMBER_COLUMNS)
-    collapsed = collapse_once(source.select(*MEMBER_COLUMNS))
+    columns = list(spec.columns)
+    target = target.select(*columns)
+    collapsed = collapse_once(source.select(*columns), spec=spec)
     small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
-    joined = _match_target(target, collapsed, small).where(F.col("_newer"))
-    pre = F.struct(*[F.col(c) for c in MEMBER_COLUMNS], F.lit("update_preimage").alias("_change_type"))
-    post = F.struct(*_apply(joined), F.lit("update_postimage").alias("_change_type"))
+    joined = _match_target(target, collapsed, small, spec).where(F.col("_newer"))
+    pre = F.struct(*[F.col(c) for c in columns], F.lit("update_preimage").alias("_change_type"))
+    post = F.struct(*_apply(joined, columns, spec), F.lit("update_postimage").alias("_change_type"))
     updates = joined.select(F.inline(F.array(pre, post)))
-    inserts = _inserts(target, collapsed, small=small).withColumn("_change_type", F.lit("insert"))
+    inserts = _inserts(target, collapsed, columns, small, spec).withColumn("_change_type", F.lit("insert"))
     return updates.unionByName(inserts)
 
 

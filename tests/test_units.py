@@ -121,3 +121,26 @@ def test_change_feed_reconciles(spark):
 def test_checksum_vector(spark):
     got = spark.range(1).select(F.md5(F.lit("This is a test file for checksum.")).alias("m")).collect()[0].m
     assert got == "f3791d8512c2d327ccf182dc7ef31c48"
+
+
+def test_upsert_spec_for_another_table(spark):
+    # A made-up price list keyed by sku, versioned by a timestamp.
+    spec = upsert.UpsertSpec(
+        key=("sku",),
+        version="updated_at",
+        updatable=("price", "updated_at"),
+        columns=("sku", "name", "price", "updated_at"),
+        order=("updated_at",),
+        tie_break=("price",),
+    )
+    t1, t2, t3 = (dt.datetime(2025, 1, d) for d in (1, 2, 3))
+    schema = "sku string, name string, price int, updated_at timestamp"
+    target = spark.createDataFrame([("a", "apple", 1, t2), ("b", "bean", 2, t2)], schema)
+    source = spark.createDataFrame(
+        [("a", "APPLE", 5, t3), ("a", "apple2", 4, t3), ("b", "bean", 9, t1), ("c", "corn", 7, t1), ("c", "CORN", 8, t2)],
+        schema,
+    )
+    out = {r.sku: tuple(r) for r in upsert.scd1_upsert(target, source, spec=spec).collect()}
+    assert out["a"] == ("a", "apple", 4, t3)  # newer: price and time replaced, name kept
+    assert out["b"] == ("b", "bean", 2, t2)  # older source: unchanged
+    assert out["c"] == ("c", "corn", 8, t2)  # inserted: name from the first, price from the newest
