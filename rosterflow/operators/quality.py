@@ -9,8 +9,6 @@ order; a row with no failure is valid.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +110,32 @@ def rows_per_file(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_path").agg(F.count(F.lit(1)).alias("total_rows"))
 
 
-@dataclass
 class FeedSplit:
-    """The outcome of validating one feed: tagged rows, valid rows and quarantined rows."""
+    """The outcome of validating one feed: tagged rows, valid rows and quarantined rows.
+
+    ``valid`` is built on first use: it needs a size check of the per-file totals (a
+    Spark job) that jobs reading only the tagged or quarantined rows should not pay for.
+    """
 
-    tagged: DataFrame
-    valid: DataFrame
-    quarantine: DataFrame
+    def __init__(self, raw: DataFrame, tagged: DataFrame, quarantine: DataFrame) -> None:
+        self.raw = raw
+        self.tagged = tagged
+        self.quarantine = quarantine
+        self._valid: DataFrame | None = None
+
+    @property
+    def valid(self) -> DataFrame:
+        if self._valid is None:
+            is_valid = F.size("quarantine_reason") == 0
+            # The per-file totals are a small aggregate: broadcast onto the valid rows (no
+            # shuffle of the feed), then one distinct whose partial aggregation collapses
+            # repeats map-side.
+            self._valid = (
+                attach_lookup(self.tagged.where(is_valid), rows_per_file(self.raw), ["file_path"])
+                .select(*VALID_COLUMNS, "total_rows")
+                .distinct()
+            )
+        return self._valid
 
 
 def _run_time_col(run_time: dt.datetime) -> Column:
@@ -139,16 +156,7 @@ def split_feed(raw: DataFrame, run_time: dt.datetime, dob_parser=parse_dob) -> F
     ``quarantine``: every failing row, repeats kept, with its reasons and the run time.
     """
     tagged = tag_reasons(normalize_feed(raw, dob_parser)).withColumn("ingestion_time", _run_time_col(run_time))
-    is_valid = F.size("quarantine_reason") == 0
-    totals = rows_per_file(raw)
-    # The per-file totals are a small aggregate: broadcast onto the valid rows (no shuffle of
-    # the feed), then one distinct whose partial aggregation collapses repeats map-side.
-    valid = (
-        attach_lookup(tagged.where(is_valid), totals, ["file_path"])
-        .select(*VALID_COLUMNS, "total_rows")
-        .distinct()
-    )
-    quarantine = tagged.where(~is_valid).select(
+    quarantine = tagged.where(F.size("quarantine_reason") > 0).select(
         *FEED_FIELDS, "file_path", "quarantine_reason", "ingestion_time"
     )
-    return FeedSplit(tagged=tagged, valid=valid, quarantine=quarantine)
+    return FeedSplit(raw=raw, tagged=tagged, quarantine=quarantine)
