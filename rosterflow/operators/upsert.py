@@ -190,12 +190,15 @@ def scd1_upsert(
     return updated.unionByName(_inserts(target, collapsed, columns, small, spec))
 
 
-def change_feed(target: DataFrame, source: DataFrame, spec: UpsertSpec = MEMBERS) -> DataFrame:
+def change_feed(
+    target: DataFrame, source: DataFrame, order: list[str] | None = None, spec: UpsertSpec = MEMBERS
+) -> DataFrame:
     """Row-level changes ``scd1_upsert`` makes: an ``insert`` row per inserted key, and an
     ``update_preimage`` / ``update_postimage`` pair per target row it updates."""
     columns = list(spec.columns)
+    order = list(order or spec.order)
     target = target.select(*columns)
-    collapsed = collapse_once(source.select(*columns), spec=spec)
+    collapsed = collapse_once(source.select(*dict.fromkeys(columns + order)), order, spec=spec)
     small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
     joined = _match_target(target, collapsed, small, spec).where(F.col("_newer"))
     pre = F.struct(*[F.col(c) for c in columns], F.lit("update_preimage").alias("_change_type"))

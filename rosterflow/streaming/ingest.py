@@ -4,7 +4,9 @@ State under ``state_dir``:
 
 * ``members/v=<batch>``: the member table after the batch (a full snapshot);
 * ``quarantine/v=<batch>``, ``audit/v=<batch>``, ``stats/v=<batch>``, ``alerts/v=<batch>``:
-  the batch's appended rows.
+  the batch's appended rows;
+* ``changes/v=<batch>``: the member table's change feed for the batch (inserts and
+  update pre/post images), as commit version ``batch + 1`` over the starting table.
 
 Batch ``n`` reads the newest complete member snapshot below ``n`` (or the base table), so
 a retry of ``n`` sees the same input. Within a batch, files are applied in arrival order
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from rosterflow.operators.joins import attach_lookup
 from rosterflow.operators.monitoring import DEFAULT_MAX_INVALID_PCT
 from rosterflow.operators.quality import FEED_FIELDS, VALID_COLUMNS, tag_with_time, valid_rows_by_file
-from rosterflow.operators.upsert import scd1_upsert
+from rosterflow.operators.upsert import change_feed, scd1_upsert
 from rosterflow.plans import versioned
-from rosterflow.schemas import MEMBER_COLUMNS, RAW_SCHEMA_DDL
+from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA_DDL, RAW_SCHEMA_DDL
 from rosterflow.sources.landing import CSV_OPTIONS, plain_path
 
 QUARANTINE_DDL = (
@@ -40,6 +42,7 @@ AUDIT_DDL = (
 )
 STATS_DDL = "client_id string, files bigint, records bigint, valid_rows bigint, quarantined bigint"
 ALERT_DDL = "client_id string, file_name string, error_rate double, threshold double"
+CHANGES_DDL = MEMBER_SCHEMA_DDL + ", _change_type string, _commit_version bigint, _commit_timestamp timestamp"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,9 +119,17 @@ class StreamIngest:
                 *FEED_FIELDS, "file_path", "quarantine_reason", "ingestion_time"
             )
             valid = valid_rows_by_file(tagged, ["file_path", "arrival_time"])
-            merged = scd1_upsert(self.members_before(spark, batch_id), valid, order=["arrival_time", "file_path"])
+            before = self.members_before(spark, batch_id)
+            order = ["arrival_time", "file_path"]
+            merged = scd1_upsert(before, valid, order=order)
+            changes = change_feed(before, valid, order=order).select(
+                "*",
+                F.lit(batch_id + 1).cast("bigint").alias("_commit_version"),
+                F.lit(self.run_time).cast("timestamp").alias("_commit_timestamp"),
+            )
             audit = file_audit(tagged, self.run_time, self.run_id)
             versioned.write_version(quarantine, self._dir("quarantine"), batch_id)
+            versioned.write_version(changes, self._dir("changes"), batch_id)
             versioned.write_version(merged, self._dir("members"), batch_id)
             versioned.write_version(client_stats(audit), self._dir("stats"), batch_id)
             if self.registry is not None:
@@ -148,6 +159,10 @@ class StreamIngest:
     def alerts(self, spark: SparkSession) -> DataFrame:
         return versioned.read_all(spark, self._dir("alerts"), ALERT_DDL)
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The member table's change feed, one commit version per processed micro-batch."""
+        return versioned.read_all(spark, self._dir("changes"), CHANGES_DDL)
+
 
 def client_stats(audit: DataFrame) -> DataFrame:
     """Per-client intake increments of one batch (files with records, records, valid, quarantined)."""
