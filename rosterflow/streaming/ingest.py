@@ -18,6 +18,7 @@ format with MERGE would write only the changed files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,10 +193,15 @@ def run_ingest(
     checkpoint_dir: str,
     job: StreamIngest,
     root: str | None = None,
-    query_name: str = "member_feed_stream",
+    query_name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every file not yet in the checkpoint, then stop (``availableNow``)."""
+    """Process every file not yet in the checkpoint, then stop (``availableNow``).
+
+    Query names must be unique among a session's active queries, so each run gets its own
+    unless one is given.
+    """
+    query_name = query_name or f"member_feed_stream_{uuid.uuid4().hex[:8]}"
     query = (
         landing_stream(spark, landing_dir, root, max_files_per_trigger)
         .writeStream.queryName(query_name)
