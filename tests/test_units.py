@@ -144,3 +144,32 @@ def test_upsert_spec_for_another_table(spark):
     assert out["a"] == ("a", "apple", 4, t3)  # newer: price and time replaced, name kept
     assert out["b"] == ("b", "bean", 2, t2)  # older source: unchanged
     assert out["c"] == ("c", "corn", 8, t2)  # inserted: name from the first, price from the newest
+
+
+def test_protect_pii_actions(spark):
+    import hashlib
+
+    from rosterflow.operators import privacy
+
+    # Made-up member row and access policy for the test.
+    members = _members(spark, [_row(7, "Ann", "Lee", "5551234567", dt.date(2025, 1, 1), dob=dt.date(1980, 5, 6))])
+    members = members.withColumn("zip5", F.lit(2706))
+    policy = spark.createDataFrame(
+        [
+            ("support", "member_id", "hash"),
+            ("support", "first_name", "keep"),
+            ("support", "last_name", "drop"),
+            ("support", "phone", "mask"),
+            ("support", "dob", "year"),
+            ("support", "zip5", "zip3"),
+            ("support", "EMAIL", "keep"),  # wrong case: ignored, so email is withheld
+            ("other", "email", "keep"),
+        ],
+        "role string, column_name string, action string",
+    )
+    out = privacy.protect_pii(members, policy, "support", "s3")
+    assert out.columns == ["member_id", "first_name", "dob", "phone", "zip5"]
+    row = out.collect()[0]
+    assert row.member_id == hashlib.sha256(b"s37").hexdigest()
+    assert row.first_name == "Ann" and row.dob == 1980
+    assert row.phone == "******4567" and row.zip5 == "027"
