@@ -183,8 +183,8 @@ def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, records, valid rows and members per client and business date."""
-    feed = _feed(spark, tables_dir)
-    return profiling.client_daily_volume(quality.normalize_feed(feed), quality.split_feed(feed, defaults.RUN_TIME).valid)
+    split = _split(spark, tables_dir)
+    return profiling.client_daily_volume(split.tagged, split.valid)
 
 
 def client_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
