@@ -34,3 +34,34 @@ def test_line_numbers_across_splits(spark):
     b = sorted((r.line_number, r.line) for r in got if r.file_path.endswith("clientB_2025-01-02.csv"))
     assert b == [(1, "a,b"), (2, "1,2"), (3, "3,4,5")]
     assert [(r.file_path, r.line_number, r.fields, r.expected) for r in bad] == [("/clientB_2025-01-02.csv", 3, 3, 2)]
+
+
+def test_csv_scan_across_splits_matches_python_csv(spark):
+    import csv
+    import io
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up roster file: quoted commas, doubled quotes, short and long rows, blank lines.
+    header = "member_id,first_name,last_name,dob,gender,phone,email,zip5,plan_id"
+    body = []
+    for i in range(2000):
+        if i % 97 == 0:
+            body.append("")
+        elif i % 13 == 0:
+            body.append(f'{i},"Doe, Jr.","O""Neil",01/02/1990,M')
+        else:
+            body.append(f"{i}, pad ,L{i},1990-01-02,F,555-0100,e{i}@x.org,0{i % 9999:04d},PLN100,extra")
+    _write(folder, "clientC_2025-03-01.csv", header + "\r\n" + "\r\n".join(body) + "\r\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((tuple(r) for r in landing.csv_scan(spark, folder, folder).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = []
+    for line in body:
+        if not line:
+            continue
+        fields = [None if f == "" else f for f in next(csv.reader(io.StringIO(line)))]
+        want.append(tuple((fields + [None] * 9)[:9]) + ("/clientC_2025-03-01.csv",))
+    assert got == sorted(want, key=repr)
