@@ -65,3 +65,25 @@ def test_csv_scan_across_splits_matches_python_csv(spark):
         fields = [None if f == "" else f for f in next(csv.reader(io.StringIO(line)))]
         want.append(tuple((fields + [None] * 9)[:9]) + ("/clientC_2025-03-01.csv",))
     assert got == sorted(want, key=repr)
+
+
+def test_evolve_schema_binds_by_name_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up files: one with swapped names and an extra column, one with the plain header.
+    swapped = "MEMBER_ID,last_name,first_name,dob,gender,phone,email,zip5,plan_id,middle_name"
+    rows = [f"{i},Last{i},First{i},,,,,,PLN1,M{i}" for i in range(600)]
+    _write(folder, "clientS_2025-01-01.csv", swapped + "\n" + "\n".join(rows) + "\n")
+    _write(folder, "clientT_2025-01-01.csv", "member_id,first_name,last_name\n1,A,B\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = schema.evolve_schema(spark, folder, folder)
+        got = {(r.member_id, r.file_path): r for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert df.columns[-2:] == ["middle_name", "file_path"]
+    assert len(got) == 601
+    r = got[("17", "/clientS_2025-01-01.csv")]
+    assert (r.first_name, r.last_name, r.middle_name, r.plan_id) == ("First17", "Last17", "M17", "PLN1")
+    t = got[("1", "/clientT_2025-01-01.csv")]
+    assert (t.first_name, t.last_name, t.middle_name, t.plan_id) == ("A", "B", None, None)
