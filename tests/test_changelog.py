@@ -43,7 +43,6 @@ def brute_as_of(tables_dir, version):
                 if not posts:
                     break
                 post = next((p for p in posts if all(p[i] == pre[i] for i in fixed)), posts[0])
-                posts.remove(post)
                 n = state.pop(pre, 0)
                 state[post] += n
         for r in _rows(at[at["_change_type"] == "delete"]):
@@ -96,3 +95,24 @@ def test_replay_rules_on_made_up_rows(spark):
     got = Counter(tuple(r) for r in changelog.members_as_of(snap, log, 3).collect())
     assert got == Counter({a2: 2, b: 1})
     assert Counter(tuple(r) for r in changelog.members_as_of(snap, log, 2).collect()) == Counter({a2: 2})
+
+
+def test_one_post_image_serves_every_pre_image_of_its_key(spark):
+    import datetime as dt
+
+    # Made-up rows: one key held by two rows with different phones; an update of both
+    # gives equal post-images, which the log keeps once.
+    t = dt.datetime(2024, 1, 1)
+    d = dt.date(2024, 1, 1)
+    d2 = dt.date(2024, 2, 1)
+    r1 = (1, "A", "B", d, "F", "1", "a@x", 1, "PLN1", "c_2024-01-01.csv", "c", d, t)
+    r2 = r1[:5] + ("2",) + r1[6:]
+    post = r1[:5] + ("9",) + r1[6:11] + (d2, t)
+    ddl = "member_id int, first_name string, last_name string, dob date, gender string, phone string, email string, zip5 int, plan_id string, file_name string, client_id string, creation_date date, ingestion_time timestamp"
+    snap = spark.createDataFrame([r1, r2], ddl)
+    log = spark.createDataFrame(
+        [r1 + ("update_preimage", 1, t), r2 + ("update_preimage", 1, t), post + ("update_postimage", 1, t)],
+        ddl + ", _change_type string, _commit_version bigint, _commit_timestamp timestamp",
+    )
+    got = Counter(tuple(r) for r in changelog.members_as_of(snap, log, 1).collect())
+    assert got == Counter({post: 2})
