@@ -1,8 +1,8 @@
 """Session-level helpers: where jobs keep intermediate and output folders.
 
 Jobs never invent machine-local folders. Scratch space lives under the shared folder the
-cluster names in ``spark.checkpoint.dir``; only when that is unset (a laptop or a test)
-is a private folder created and registered as the checkpoint directory.
+cluster names in ``spark.checkpoint.dir``, or else under the checkpoint folder the caller set
+on the Spark context. Only a local session without either gets a private folder.
 """
 
 from __future__ import annotations
@@ -10,22 +10,35 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a private one only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="rosterflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The session's shared scratch folder; the context is ready for ``checkpoint()`` afterwards."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return (named or current.get()).rstrip("/")
+    if not named:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        named = tempfile.mkdtemp(prefix="rosterflow-")
+    context.setCheckpointDir(named)
+    return named.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once as a table in the shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, survives lost executors, and gives Spark the
+    table's real size, so it can choose to broadcast it on its own.
+    """
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
