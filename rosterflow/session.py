@@ -40,5 +40,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     table's real size, so it can choose to broadcast it on its own.
     """
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark does so once the driver's JVM has collected the plans that wrote them, which can take
+    half an hour; a job whose steps each move much of the data would hold all of it till then.
+    """
+    spark.sparkContext._jvm.System.gc()
