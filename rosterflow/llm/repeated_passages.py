@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm import words as W
-from rosterflow.session import stored
+from rosterflow.session import release_shuffles, stored
 
 LENGTH = 100
 PREFIX = 32
@@ -142,6 +142,7 @@ class PassageIndex:
             merged.where(repeat | (F.col("least") != F.col("most"))).select("batch", "doc_id", "first", "last", repeat.alias("repeat")),
             "suffix-matches",
         )
+        release_shuffles(documents.sparkSession)
         whole = found.where("repeat").select("batch", "doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
         partly = self._compare_windows(found.where("not repeat"))
         return whole.union(partly).where(F.col("batch") == self.batches - 1).drop("batch")
