@@ -232,8 +232,10 @@ def exact_links(documents: DataFrame, members: DataFrame, similarity: float) ->
                 columns = [ids[a:b], (linked * copies[a:b]).sum(axis=1), near]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "links", "near"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(pairs, "id")
-    dealt = texts.repartition("task").sortWithinPartitions("task")
+    # First only the texts of candidates, by a table of bare ids that stays small for longer.
+    wanted = stored(members.select("id"), "candidate-ids")
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+    dealt = texts.join(pairs, "id").repartition("task").sortWithinPartitions("task")
     return dealt.mapInArrow(compare, "id long, links long, near long")
 
 
