@@ -7,7 +7,9 @@ on the Spark context. Only a local session without either gets a private folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,4 +52,8 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark does so once the driver's JVM has collected the plans that wrote them, which can take
     half an hour; a job whose steps each move much of the data would hold all of it till then.
     """
-    spark.sparkContext._jvm.System.gc()
+    # The first collection frees the plans; what only they referred to goes with the second.
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
