@@ -145,7 +145,9 @@ class PassageIndex:
         release_shuffles(documents.sparkSession)
         whole = found.where("repeat").select("batch", "doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
         partly = self._compare_windows(found.where("not repeat"))
-        return whole.union(partly).where(F.col("batch") == self.batches - 1).drop("batch")
+        repeats = stored(whole.union(partly).where(F.col("batch") == self.batches - 1).drop("batch"), "repeats")
+        release_shuffles(documents.sparkSession)
+        return repeats
 
     def _compare_windows(self, found: DataFrame) -> DataFrame:
         """Repeats among the single windows of entries that only share their prefix with earlier ones."""
