@@ -10,9 +10,11 @@ are insults; a text is then judged by its worst word and by how many of its word
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ SAMPLE = 2500
 TELLING = 3.5
 # Longer words are taken in overlapping pieces of this many characters.
 PIECE = 24
-_CHUNK = 4096
+_CHUNK = 512
 _START = "^"
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 
 _PUNCTUATION = re.compile(r"[^\w\s]+|_+")
 # Four or more single characters set apart, as in "i d i o t".
@@ -76,9 +78,10 @@ def _kernel(a: np.ndarray, b: np.ndarray, paired: bool = False) -> np.ndarray:
         same = [(column == b[:, j]) * square for j in range(width)]
         for j in range(width):
             total += same[j] * partial[SUBSEQUENCE - 1, j]
-        for i in range(SUBSEQUENCE - 1, 0, -1):
+        # Subsequences of length i need i characters on either side.
+        for i in range(min(SUBSEQUENCE - 1, at + 1), 0, -1):
             run = np.zeros(shape, np.float32)
-            for j in range(width):
+            for j in range(i - 1, width):
                 run *= decay
                 run += same[j] * partial[i - 1, j]
                 partial[i, j + 1] *= decay
@@ -234,16 +237,22 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
 
 
+@lru_cache(maxsize=1)
+def _remembered(model: str) -> dict[str, float]:
+    """Margins of the words that this Python process has met; later tasks go on with them."""
+    return {}
+
+
 def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a ``toxicity`` between 0 and 1 for each whole text; null counts as empty.
 
     A column named ``toxicity`` is replaced. Every row is scored on its own.
     """
     documents = documents.drop("toxicity")
-    at = documents.columns.index("text")
+    at, name = documents.columns.index("text"), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known = _remembered(name)
         for batch in batches:
             for first in range(0, len(batch), 512):
                 some = batch.slice(first, 512)
