@@ -33,7 +33,7 @@ FITTING = 0.95
 # Ids after which a file row ends; a longer document gets a row of its own.
 ROW_IDS = 1 << 18
 # Words whose ids a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 900_000
 
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 _EXCEPTION = np.dtype([("place", "<u2"), ("value", "<u4")])
@@ -126,11 +126,30 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte as one character.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, encoding those that start with white space in long rows."""
+        alone = [w for w in words if len(w) < 2 or w[0] not in " \n"]
+        self.known.update(zip(alone, self._encode(alone)))
+        rows = [w for w in words if len(w) > 1 and w[0] in " \n"]
+        for first in range(0, len(rows), 4096):
+            some = rows[first : first + 4096]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(w.encode()) for w in some])
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+            raw, at = ids.tobytes(), 0
+            for word, end in zip(some, (4 * cuts).tolist()):
+                self.known[word] = raw[at:end]
+                at = end
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         pieces: list[list[str] | None] = []
@@ -142,8 +161,7 @@ class WordTokenizer:
                 pieces.append([first, *[w if w[:1] == "\n" else " " + w for w in rest]])
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = list(set().union(*[p for p in pieces if p]) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(list(set().union(*[p for p in pieces if p]) - self.known.keys()))
         whole = iter(self._encode([t for t, p in zip(texts, pieces) if p is None]))
         ids_of = self.known.__getitem__
         return [next(whole) if p is None else b"".join(map(ids_of, p)) for p in pieces]
