@@ -38,8 +38,9 @@ _REMEMBERED = 900_000
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 _EXCEPTION = np.dtype([("place", "<u2"), ("value", "<u4")])
 
-# White space that a tokenizer may join across the words' borders.
-_JOINED = re.compile(r"\s\s\s|\s\s\Z|[^\S \n]")
+# White space that a tokenizer may join across the words' borders: unusual characters and long runs.
+_UNUSUAL = re.compile(r"[^\S \n]")
+_RUNS = tuple(a + b + c for a in " \n" for b in " \n" for c in " \n")
 
 FILE_SCHEMA = "part int, row int, n_ids long, doc_ids array<long>, n_tokens array<long>, data binary"
 
@@ -154,7 +155,7 @@ class WordTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         pieces: list[list[str] | None] = []
         for text in texts:
-            if "<|" in text or _JOINED.search(text):
+            if "<|" in text or text[-2:].isspace() or any(r in text for r in _RUNS) or _UNUSUAL.search(text):
                 pieces.append(None)
             else:
                 first, *rest = text.replace("\n", " \n").split(" ")
