@@ -32,6 +32,7 @@ from rosterflow.operators import (
 )
 from rosterflow.plans import maintenance, member_table, versioned
 from rosterflow.schemas import MEMBER_COLUMNS
+from rosterflow.sources import views
 from rosterflow.sources.tables import read_table
 from rosterflow.session import new_work_dir
 
@@ -420,3 +421,22 @@ def reason_share_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_members_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: member rows not refreshed by any file in the 180 days before 2026-01-01."""
     return reports.stale_members_by_client(_members(spark, tables_dir))
+
+
+# Members, audited files and the latest ingestion of every client that either table knows.
+CLIENT_OVERVIEW_SQL = """
+SELECT client_id,
+       coalesce(m.members, 0) AS members,
+       coalesce(a.files, 0) AS files,
+       a.last_ingestion
+FROM (SELECT client_id, count(DISTINCT member_id) AS members FROM members GROUP BY client_id) m
+FULL JOIN (
+    SELECT client_id, count(DISTINCT file_name) AS files, max(ingestion_time) AS last_ingestion
+    FROM audit_log GROUP BY client_id
+) a USING (client_id)
+"""
+
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad hoc SQL over the member table and the audit ledger: an overview per client."""
+    return views.query(_members(spark, tables_dir), _ledger(spark, tables_dir), CLIENT_OVERVIEW_SQL)

@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe key matching and size-checked broadcast of small lookups."""
+"""Join helpers: NULL-safe key matching and lookups."""
 
 from __future__ import annotations
 
@@ -7,32 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it has at most this many rows (checked, not assumed).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Conjunction of ``left.k <=> right.k``; Spark plans it as a hash equi-join."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a small per-key lookup (an aggregate) onto a large frame.
+def attach_lookup(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join a per-key lookup (an aggregate) onto a larger frame.
 
-    The lookup is broadcast when a bounded count proves it small; otherwise the join is
-    left to a shuffle join, where adaptive execution splits skewed partitions.
+    Spark broadcasts the lookup where its measured bytes allow, and otherwise splits skewed
+    partitions of the larger side.
     """
-    if small_enough_to_broadcast(lookup, max_rows):
-        return big.join(F.broadcast(lookup), keys, how)
     return big.join(lookup, keys, how)

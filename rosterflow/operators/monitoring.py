@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import client_id_of, creation_date_of, file_name_of
 from rosterflow.operators.joins import attach_lookup
+from rosterflow.operators.reports import error_rate_expr
 from rosterflow.schemas import LEDGER_COLUMNS
 
 DEFAULT_MAX_INVALID_PCT = 5.0
@@ -20,8 +21,7 @@ def _rate() -> Column:
 
 
 def _rounded_rate() -> Column:
-    # Exact decimal arithmetic, rounded half up, then shown as a double.
-    return F.round(F.col("invalid_count") * F.lit(1.0) * F.lit(100) / F.col("total_rows"), 2).cast("double")
+    return error_rate_expr().cast("double")
 
 
 def error_rate_by_client(ledger: DataFrame) -> DataFrame:
@@ -145,7 +145,8 @@ def missing_file_days(
     that client and business date.
     """
     first = F.greatest(F.lit(start).cast("date"), F.col("onboarded_on"))
-    days = registry.where(F.col("active")).select(
+    # A sequence would count backwards for clients that start after the period.
+    days = registry.where(F.col("active") & (first <= F.lit(end).cast("date"))).select(
         "client_id", F.explode(F.sequence(first, F.lit(end).cast("date"))).alias("missing_date")
     )
     name = file_name_of("file_path")

@@ -46,7 +46,7 @@ def top_zips(members: DataFrame, k: int = 5) -> DataFrame:
 def error_rate_expr(invalid: str = "invalid_count", total: str = "total_rows"):
     """100 * invalid / total in exact decimal arithmetic, rounded half up to two places;
     NULL when total is 0."""
-    return F.round(F.try_divide(F.col(invalid) * F.lit(1.0) * F.lit(100), F.col(total)), 2).cast("decimal(29,2)")
+    return F.round(F.try_divide(F.lit(100).cast("decimal(3,0)") * F.col(invalid), F.col(total)), 2).cast("decimal(29,2)")
 
 
 def ingestion_error_rate(ledger: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _failed(rule: Column, value: Column) -> Column:
     return (
         F.when(kind == "required", value.isNull() | F.regexp_like(value, F.lit(r"^\s*$")))
         .when(kind == "prefix", value.isNull() | ~value.startswith(arg))
-        .when(kind == "pattern", value.isNull() | ~F.regexp_like(value, F.concat(F.lit("^(?:"), arg, F.lit(")$"))))
+        .when(kind == "pattern", value.isNull() | ~F.regexp_like(value, F.concat(F.lit(r"\A(?:"), arg, F.lit(r")\z"))))
         .when(kind == "max_length", F.coalesce(F.length(value) > arg.try_cast("int"), F.lit(False)))
         .when(kind == "one_of", value.isNull() | ~F.array_contains(F.split(arg, r"\|"), value))
         .otherwise(F.lit(False))

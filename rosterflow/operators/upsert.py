@@ -21,14 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import null_safe_match, small_enough_to_broadcast
+from rosterflow.operators.joins import null_safe_match
 from rosterflow.session import checkpoint_root
 from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_KEY, UPDATABLE_COLUMNS
 
 _TIE_BREAK = ["phone", "email", "zip5", "plan_id", "dob", "gender"]
 
-# A collapsed source (whole member rows) is broadcast only up to this many rows.
-SOURCE_BROADCAST_MAX_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -121,17 +119,14 @@ def collapse_once(
     return collapse_source(source, order, extra_fixed, spec).checkpoint()
 
 
-def _match_target(target: DataFrame, collapsed: DataFrame, small: bool = False, spec: UpsertSpec = MEMBERS) -> DataFrame:
+def _match_target(target: DataFrame, collapsed: DataFrame, spec: UpsertSpec = MEMBERS) -> DataFrame:
     """Every target row with the collapsed source row of its key (or NULLs), plus a flag
-    telling whether the source is strictly newer. ``small``: broadcast the source, so the
-    target is read in place rather than shuffled."""
+    telling whether the source is strictly newer."""
     src = collapsed.select(
         *[F.col(k).alias(f"s_{k}") for k in spec.key],
         *[F.col(c).alias(f"s_{c}") for c in spec.updatable],
         F.lit(True).alias("s_present"),
     )
-    if small:
-        src = F.broadcast(src)
     cond = [target[k].eqNullSafe(src[f"s_{k}"]) for k in spec.key]
     joined = target.join(src, cond, "left")
     newer = F.coalesce(
@@ -151,16 +146,11 @@ def _apply(joined: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS) ->
 
 
 def _inserts(
-    target: DataFrame, collapsed: DataFrame, columns: list[str], small: bool = False, spec: UpsertSpec = MEMBERS
+    target: DataFrame, collapsed: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS
 ) -> DataFrame:
     """Collapsed source rows whose key the target lacks."""
     key = list(spec.key)
     keys = target.select(*key)
-    if small:
-        # Keep only target keys the (broadcast) source has: a map-side filter of the target,
-        # so only matching keys are de-duplicated and shuffled.
-        src_keys = F.broadcast(collapsed.select(*key))
-        keys = keys.join(src_keys, null_safe_match(keys, src_keys, key), "left_semi")
     # Distinct keys, so a key repeated many times in the target is one build-side row.
     keys = keys.distinct()
     return collapsed.join(keys, null_safe_match(collapsed, keys, key), "left_anti").select(*columns)
@@ -184,10 +174,9 @@ def scd1_upsert(
     target = target.select(*columns)
     src_cols = list(dict.fromkeys(columns + order))
     collapsed = collapse_once(source.select(*src_cols), order, extra_fixed, spec)
-    small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
-    joined = _match_target(target, collapsed, small, spec)
+    joined = _match_target(target, collapsed, spec)
     updated = joined.select(*_apply(joined, columns, spec))
-    return updated.unionByName(_inserts(target, collapsed, columns, small, spec))
+    return updated.unionByName(_inserts(target, collapsed, columns, spec))
 
 
 def change_feed(
@@ -199,12 +188,11 @@ def change_feed(
     order = list(order or spec.order)
     target = target.select(*columns)
     collapsed = collapse_once(source.select(*dict.fromkeys(columns + order)), order, spec=spec)
-    small = small_enough_to_broadcast(collapsed, SOURCE_BROADCAST_MAX_ROWS)
-    joined = _match_target(target, collapsed, small, spec).where(F.col("_newer"))
+    joined = _match_target(target, collapsed, spec).where(F.col("_newer"))
     pre = F.struct(*[F.col(c) for c in columns], F.lit("update_preimage").alias("_change_type"))
     post = F.struct(*_apply(joined, columns, spec), F.lit("update_postimage").alias("_change_type"))
     updates = joined.select(F.inline(F.array(pre, post)))
-    inserts = _inserts(target, collapsed, columns, small, spec).withColumn("_change_type", F.lit("insert"))
+    inserts = _inserts(target, collapsed, columns, spec).withColumn("_change_type", F.lit("insert"))
     return updates.unionByName(inserts)
 
 

@@ -79,7 +79,7 @@ def gold_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """
     log = changes.select(*MEMBER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION).distinct()
     _, touched, n_keys = _touched(snapshot.select(*MEMBER_COLUMNS), log)
-    after = replay_touched(touched, log, bucket_count(snapshot.sparkSession, n_keys)).select("client_id", "member_id", F.lit(1).alias("d"))
+    after = replay_touched(touched, log, bucket_count(n_keys)).select("client_id", "member_id", F.lit(1).alias("d"))
     before = touched.select("client_id", "member_id", F.lit(-1).alias("d"))
     return after.unionByName(before).groupBy("client_id", "member_id").agg(F.sum("d").cast("bigint").alias("rows"))
 

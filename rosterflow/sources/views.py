@@ -1,8 +1,4 @@
-"""Expose the member table and the audit ledger to ad hoc SQL as temporary views.
-
-The three standing reports are also available as SQL over those views, for users who
-prefer to query in SQL; they return DataFrames rather than printing.
-"""
+"""Expose the member table and the audit ledger to ad hoc SQL as temporary views."""
 
 from __future__ import annotations
 
@@ -11,30 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 MEMBERS_VIEW = "members"
 AUDIT_VIEW = "audit_log"
 
-# The standing reports, in Spark SQL over the two views. Ties in the ZIP ranking go to the
-# smaller ZIP and the id list is sorted, so results are deterministic.
-REPORT_SQL = {
-    "members_per_client": (
-        "SELECT client_id, count(DISTINCT member_id) AS total_members, "
-        "sort_array(collect_set(member_id)) AS unique_members FROM members GROUP BY client_id"
-    ),
-    "top_zips": (
-        "SELECT zip5, count(DISTINCT member_id) AS members FROM members WHERE zip5 IS NOT NULL "
-        "GROUP BY zip5 ORDER BY members DESC, zip5 LIMIT 5"
-    ),
-    "ingestion_error_rate": (
-        "SELECT file_name, client_id, "
-        "CAST(round(try_divide(invalid_count * 1.0 * 100, total_rows), 2) AS DECIMAL(29,2)) AS ingestion_error_rate "
-        "FROM audit_log"
-    ),
-}
-
 
 def register_views(spark: SparkSession, members: DataFrame, audit: DataFrame) -> None:
     members.createOrReplaceTempView(MEMBERS_VIEW)
     audit.createOrReplaceTempView(AUDIT_VIEW)
 
 
-def report(spark: SparkSession, name: str) -> DataFrame:
-    """Run one standing report over the registered views."""
-    return spark.sql(REPORT_SQL[name])
+def query(members: DataFrame, audit: DataFrame, statement: str) -> DataFrame:
+    """The result of any SQL ``statement`` over the two tables, named ``members`` and ``audit_log``."""
+    register_views(members.sparkSession, members, audit)
+    return members.sparkSession.sql(statement)

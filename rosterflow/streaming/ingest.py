@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import attach_lookup
+from rosterflow.operators.reports import error_rate_expr
 from rosterflow.operators.monitoring import DEFAULT_MAX_INVALID_PCT
 from rosterflow.operators.quality import FEED_FIELDS, VALID_COLUMNS, tag_with_time, valid_rows_by_file
 from rosterflow.operators.upsert import change_feed, scd1_upsert
@@ -183,7 +184,7 @@ def quality_alerts_for(audit: DataFrame, registry: DataFrame, default_pct: float
     rows = attach_lookup(audit.where(F.col("total_rows") > 0), thresholds, ["client_id"])
     rows = rows.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(default_pct)))
     rate = F.lit(100.0) * F.col("invalid_count") / F.col("total_rows")
-    rounded = F.round(F.col("invalid_count") * F.lit(1.0) * F.lit(100) / F.col("total_rows"), 2).cast("double")
+    rounded = error_rate_expr().cast("double")
     return rows.where(rate > F.col("threshold")).select("client_id", "file_name", rounded.alias("error_rate"), "threshold")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rosterflow.operators import monitoring, rules
 from rosterflow.schemas import LEDGER_SCHEMA_DDL, RAW_SCHEMA_DDL
 
@@ -80,3 +82,18 @@ def test_freshness_alerts(spark):
     )
     got = {r.client_id: r.hours_since for r in monitoring.freshness_alerts(ledger, registry, now).collect()}
     assert got == {"clientA": 30.0, "clientC": None}
+
+
+def test_pattern_rules_match_the_whole_value_with_its_line_end(spark):
+    value = F.struct(*[F.lit(x).alias(n) for x, n in (("pattern", "check_kind"), ("[0-9]{5}", "argument"))])
+    rows = spark.createDataFrame([("12345",), ("12345\n",)], "zip5 string")
+    assert [r[0] for r in rows.select(rules._failed(value, F.col("zip5"))).collect()] == [False, True]
+
+
+def test_clients_that_start_after_the_period_miss_no_day(spark):
+    registry = spark.createDataFrame(
+        [("late", True, dt.date(2026, 1, 3)), ("new", True, dt.date(2025, 12, 30))], "client_id string, active boolean, onboarded_on date"
+    )
+    paths = spark.createDataFrame([("/in/new_2025-12-31.csv",)], "file_path string")
+    got = [tuple(r) for r in monitoring.missing_file_days(registry, paths).collect()]
+    assert got == [("new", dt.date(2025, 12, 30))]

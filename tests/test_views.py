@@ -1,24 +1,23 @@
-"""The SQL form of the standing reports equals the DataFrame form."""
+"""The member table and the audit ledger answer SQL through their views."""
 
 from __future__ import annotations
 
 import os
 
-from rosterflow.operators import reports
+from pyspark.sql import functions as F
+
 from rosterflow.sources import views
 from rosterflow.sources.tables import read_table
-from tests.compare import canon
 
 
-def test_sql_reports_equal_dataframe_reports(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    members = read_table(spark, d, "member_master")
-    ledger = read_table(spark, d, "ingest_ledger")
+def test_sql_over_both_views(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    members, ledger = read_table(spark, tables, "member_master"), read_table(spark, tables, "ingest_ledger")
     views.register_views(spark, members, ledger)
-    pairs = {
-        "members_per_client": reports.members_per_client(members),
-        "top_zips": reports.top_zips(members),
-        "ingestion_error_rate": reports.ingestion_error_rate(ledger),
-    }
-    for name, df in pairs.items():
-        assert canon(views.report(spark, name).collect()) == canon(df.collect()), name
+    got = spark.sql(
+        f"WITH files AS (SELECT client_id, count(*) AS files FROM {views.AUDIT_VIEW} GROUP BY client_id) "
+        f"SELECT client_id, files, count(*) AS members FROM {views.MEMBERS_VIEW} JOIN files USING (client_id) GROUP BY ALL"
+    )
+    files = {r.client_id: r["count"] for r in ledger.groupBy("client_id").count().collect()}
+    rows = {r.client_id: r["count"] for r in members.groupBy("client_id").count().collect()}
+    assert {tuple(r) for r in got.collect()} == {(c, files[c], n) for c, n in rows.items() if c in files}
