@@ -26,7 +26,7 @@ SUBSEQUENCE = 4
 DECAY = 0.8
 LANDMARKS = 48
 # Labelled texts of either kind that training reads at most.
-SAMPLE = 2500
+SAMPLE = 1500
 # Standard errors by which insults must be more frequent in toxic texts.
 TELLING = 3.5
 # Longer words are taken in overlapping pieces of this many characters.
@@ -157,17 +157,19 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def _spread(texts: list[list[str]]) -> Counter:
+def _spread(texts: list[list[str]], least: int = 3) -> Counter:
     """Texts that hold each word, but no more than the different pairs of neighbours it has.
 
-    A word that only recurs in copies of one text thus counts once.
+    A word that only recurs in copies of one text thus counts once. Words in fewer than
+    ``least`` texts are left out.
     """
-    held, between = Counter(), {}
+    held = Counter(word for words in texts for word in set(words) if len(word) >= SUBSEQUENCE)
+    held = Counter({w: n for w, n in held.items() if n >= least})
+    between: dict[str, set[int]] = {w: set() for w in held}
     for words in texts:
-        held.update(set(words))
         for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            if len(word) >= SUBSEQUENCE:
-                between.setdefault(word, set()).add(hash((before, after)))
+            if word in between and len(between[word]) < held[word]:
+                between[word].add(hash((before, after)))
     return Counter({w: min(held[w], len(pairs)) for w, pairs in between.items()})
 
 
@@ -188,7 +190,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     constant = ToxicityModel([], np.zeros(0), -1.0, np.array([0, 0, np.log(share / (1 - share))]))
     split = [words_of(t) for t in texts]
     bad = _spread([w for w, label in zip(split, labels) if label])
-    good = _spread([w for w, label in zip(split, labels) if not label])
+    good = Counter(w for words, label in zip(split, labels) if not label for w in set(words) if len(w) >= SUBSEQUENCE)
     if not bad or not good:
         return constant
     n_bad, n_good = int(labels.sum()), int((~labels).sum())
@@ -207,7 +209,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     root = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T  # from similarities to Nyström space
 
     vocabulary = sorted(set().union(*split))
-    near = similarity(vocabulary, landmarks) @ root
+    near = similarity(vocabulary, landmarks) @ root.astype(np.float32)
     known = {w: i for i, w in enumerate(vocabulary)}
     yes, no = [known[w] for w in telling], [known[w] for w in good if lifts.get(w, 0) <= TELLING / 2]
     x = np.column_stack([near[yes + no], np.ones(len(yes) + len(no))])
