@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,7 +31,7 @@ SAMPLE = 1500
 TELLING = 3.5
 # Longer words are taken in overlapping pieces of this many characters.
 PIECE = 24
-_CHUNK = 512
+_CHUNK = 256
 _START = "^"
 _REMEMBERED = 500_000
 
@@ -47,7 +47,8 @@ def words_of(text: str | None) -> list[str]:
     """
     plain = _PUNCTUATION.sub("", (text or "").lower())
     words = plain.split()
-    words += ["".join(m[0].split()) for m in _SPACED.finditer(plain)]
+    if list(map(len, words)).count(1) > 3:
+        words += ["".join(m[0].split()) for m in _SPACED.finditer(plain)]
     if max(map(len, words), default=0) > PIECE:
         words = [p for w in words for p in ([w] if len(w) <= PIECE else _pieces(w))]
     return words
@@ -64,31 +65,40 @@ def _codes(words: list[str], pad: int) -> np.ndarray:
     return np.frombuffer(data, np.uint32).reshape(len(words), longest)
 
 
-def _kernel(a: np.ndarray, b: np.ndarray, paired: bool = False) -> np.ndarray:
-    """Gap-weighted subsequence kernel of the words in ``a`` with each (or, paired, the same) row of ``b``."""
-    shape = (len(a),) if paired else (len(a), len(b))
+def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Gap-weighted subsequence kernel of each word in ``a`` with the word in the same row of ``b``."""
+    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
     decay, square = np.float32(DECAY), np.float32(DECAY**2)
-    width = b.shape[1]
-    total = np.zeros(shape, np.float32)
+    width, n = b.shape
+    total = np.zeros(n, np.float32)
     # partial[i, j]: weight of shared subsequences of length i that lie in the first j characters of b.
-    partial = np.zeros((SUBSEQUENCE, width + 1, *shape), np.float32)
+    partial = np.zeros((SUBSEQUENCE, width + 1, n), np.float32)
     partial[0] = 1
-    for at in range(a.shape[1]):
-        column = a[:, at] if paired else a[:, at, None]
-        same = [(column == b[:, j]) * square for j in range(width)]
-        for j in range(width):
-            total += same[j] * partial[SUBSEQUENCE - 1, j]
+    for at, column in enumerate(a):
+        same = (column == b) * square
+        total += np.einsum("jn,jn->n", same, partial[SUBSEQUENCE - 1, :width])
         # Subsequences of length i need i characters on either side.
         for i in range(min(SUBSEQUENCE - 1, at + 1), 0, -1):
-            run = np.zeros(shape, np.float32)
+            longer = same * partial[i - 1, :width]
+            run = np.zeros(n, np.float32)
+            partial[i] *= decay
             for j in range(i - 1, width):
                 run *= decay
-                run += same[j] * partial[i - 1, j]
-                partial[i, j + 1] *= decay
+                run += longer[j]
                 partial[i, j + 1] += run
     return total
 
 
+def _shared_letters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Characters that every word of ``a`` has in common with each of ``b``, in any order."""
+    letters = np.unique(b)
+    of_a, of_b = [(codes[:, :, None] == letters).sum(axis=1, dtype=np.uint8) for codes in (a, b)]
+    shared = np.zeros((len(a), len(b)), np.uint8)
+    for k in range(len(letters)):
+        shared += np.minimum(of_a[:, k, None], of_b[:, k])
+    return shared
+
+
 def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Normalised kernel (0 to 1) of every word with every landmark; words too short to share give 0.
 
@@ -97,14 +107,16 @@ def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
     words, landmarks = [_START + w for w in words], [_START + w for w in landmarks]
     out = np.zeros((len(words), len(landmarks)), np.float32)
     marks = _codes(landmarks, 1)
-    own = np.sqrt(np.maximum(_kernel(marks, _codes(landmarks, 2), paired=True), 1e-12))
+    own = np.sqrt(np.maximum(_kernel(marks, _codes(landmarks, 2)), 1e-12))
     order = sorted((i for i, w in enumerate(words) if len(w) >= SUBSEQUENCE), key=lambda i: len(words[i]))
     for first in range(0, len(order), _CHUNK):
-        rows = order[first : first + _CHUNK]
+        rows = np.array(order[first : first + _CHUNK])
         some = [words[i] for i in rows]
         codes = _codes(some, 0)
-        norm = np.sqrt(np.maximum(_kernel(codes, _codes(some, 2), paired=True), 1e-12))
-        out[rows] = _kernel(codes, marks) / norm[:, None] / own
+        norm = np.sqrt(np.maximum(_kernel(codes, _codes(some, 2)), 1e-12))
+        # All other pairs have too few characters in common to share a subsequence.
+        i, k = np.nonzero(_shared_letters(codes, marks) >= SUBSEQUENCE)
+        out[rows[i], k] = _kernel(codes[i], marks[k]) / norm[i] / own[k]
     return out
 
 
@@ -123,15 +135,15 @@ class ToxicityModel:
             return np.full(len(words), self.bias)
         return similarity(words, self.landmarks) @ self.weights + self.bias
 
-    def score(self, margins: list[float]) -> float:
+    def score(self, margins: Sequence[float]) -> float:
         """Score between 0 and 1 of a text from the margins of its words."""
-        return float(1 / (1 + np.exp(-np.clip(_traits(margins) @ self.curve, -60, 60))))
+        return float(1 / (1 + np.exp(-np.clip(_traits(np.asarray(margins, float)) @ self.curve, -60, 60))))
 
 
-def _traits(margins: list[float]) -> np.ndarray:
+def _traits(margins: np.ndarray) -> np.ndarray:
     """What the margins of a text's words say about it: the worst word, and the share of insults."""
-    insults = sum(m > 0 for m in margins)
-    return np.array([max(-1.0, min(1.0, max(margins, default=-1.0))), np.log((insults + 0.1) / (len(margins) + 20)) + 5, 1.0])
+    insults = np.count_nonzero(margins > 0)
+    return np.array([min(1.0, margins.max(initial=-1.0)), np.log((insults + 0.1) / (len(margins) + 20)) + 5, 1.0])
 
 
 def _fit_plane(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -220,7 +232,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     weight[len(yes) :] *= 1000 / weight[len(yes) :].sum()
     plane = _fit_plane(x, y, weight)
     margin = near @ plane[:-1] + plane[-1]
-    traits = np.array([_traits([margin[known[w]] for w in words]) for words in split])
+    traits = np.array([_traits(np.array([margin[known[w]] for w in words])) for words in split])
     return ToxicityModel(landmarks, root @ plane[:-1], float(plane[-1]), _fit_curve(traits, labels))
 
 
@@ -263,7 +275,7 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                     known.clear()
                 new = list(set().union(*split) - known.keys())
                 known.update(zip(new, model.margins(new).tolist()))
-                scores = [model.score(list(map(known.__getitem__, words))) for words in split]
+                scores = [model.score(np.fromiter(map(known.__getitem__, words), float, len(words))) for words in split]
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(scores)], names=[*some.schema.names, "toxicity"])
 
     return documents.mapInArrow(score, documents.withColumn("toxicity", F.lit(0.5)).schema)
