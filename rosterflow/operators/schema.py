@@ -29,11 +29,11 @@ def schema_drift(headers: DataFrame) -> DataFrame:
         F.array_except(reg, names).alias("missing"),
         moved.alias("moved"),
     )
-    parts = [
-        per_file.select("file_name", F.explode(kind).alias("column_name"), F.lit(kind).alias("change"))
+    changes = [
+        F.transform(kind, lambda name: F.struct(name.alias("column_name"), F.lit(kind).alias("change")))
         for kind in ("added", "missing", "moved")
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return per_file.select("file_name", F.inline(F.concat(*changes)))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def evolve_schema(spark: SparkSession, paths, root: str | None = None) -> DataFr
     wide_schema = ", ".join(f"c{i} string" for i in range(width))
     records = lines.where((F.col("line_number") > 1) & (F.col("line") != ""))
     records = attach_lookup(records, headers, ["file_path"], how="inner")
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "recursiveFileLookup")}
-    parsed = records.withColumn("f", F.from_csv(F.col("line"), wide_schema, options))
+    parsed = records.withColumn("f", F.from_csv(F.col("line"), wide_schema, CSV_OPTIONS))
     fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
     out = []
     for name in FEED_FIELDS + extra:

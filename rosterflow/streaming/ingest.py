@@ -29,8 +29,8 @@ from rosterflow.operators.monitoring import DEFAULT_MAX_INVALID_PCT
 from rosterflow.operators.quality import FEED_FIELDS, VALID_COLUMNS, tag_with_time, valid_rows_by_file
 from rosterflow.operators.upsert import change_feed, scd1_upsert
 from rosterflow.plans import versioned
-from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA_DDL, RAW_SCHEMA_DDL
-from rosterflow.sources.landing import CSV_OPTIONS, plain_path
+from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA_DDL
+from rosterflow.sources.landing import TEXT_OPTIONS, parse_records
 
 QUARANTINE_DDL = (
     "member_id int, first_name string, last_name string, dob date, gender string, phone string, "
@@ -52,14 +52,10 @@ def landing_stream(spark: SparkSession, landing_dir: str, root: str | None = Non
 
     ``maxFileAge`` is lifted so a restart never skips old-dated but unseen files.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA_DDL).options(**CSV_OPTIONS).option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**TEXT_OPTIONS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing_dir).select(
-        *FEED_FIELDS,
-        plain_path(F.col("_metadata.file_path"), root).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("arrival_time"),
-    )
+    return parse_records(reader.text(landing_dir), root)
 
 
 def file_audit(tagged: DataFrame, run_time: dt.datetime, run_id: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from rosterflow.operators import schema
 from rosterflow.sources import landing
 
@@ -87,3 +90,29 @@ def test_evolve_schema_binds_by_name_across_splits(spark):
     assert (r.first_name, r.last_name, r.middle_name, r.plan_id) == ("First17", "Last17", "M17", "PLN1")
     t = got[("1", "/clientT_2025-01-01.csv")]
     assert (t.first_name, t.last_name, t.middle_name, t.plan_id) == ("A", "B", None, None)
+
+
+def test_records_are_all_lines_after_the_first(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(folder, "a"))
+    os.makedirs(os.path.join(folder, "b"))
+    # Made-up files: a blank first line, a line of spaces, an unclosed quote, no bytes at all.
+    _write(folder, "a/clientA_2025-01-01.csv", "\n1,Ann\r\n   \n\n2,\"Bo, B\n")
+    _write(folder, "b/clientA_2025-01-01.csv", "member_id,first_name\n3,\"\"")
+    _write(folder, "b/clientB_2025-01-01.csv", "")
+    got = {(r.file_path, r.member_id, r.first_name) for r in landing.csv_scan(spark, folder, folder).collect()}
+    a, b = "/a/clientA_2025-01-01.csv", "/b/clientA_2025-01-01.csv"
+    assert got == {(a, "1", "Ann"), (a, "   ", None), (a, "2", "Bo, B"), (b, "3", None)}
+    manifest = {r.file_path: r.checksum for r in landing.file_manifest(spark, folder, folder).collect()}
+    assert manifest.keys() == {a, b, "/b/clientB_2025-01-01.csv"}
+    for path, checksum in manifest.items():
+        with open(folder + path, "rb") as file:
+            assert checksum == hashlib.md5(file.read()).hexdigest()
+    headers = {r.file_path: r.names for r in landing.header_names(spark, folder, folder).collect()}
+    assert headers == {a: [""], b: ["member_id", "first_name"]}
+
+
+def test_field_count_reads_quotes_from_the_left(spark):
+    lines = ['1,2,"3', '"a""b,c",d', 'a"b,c"d', "", ",", '1,"2,3']
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(landing.field_count(F.col("line"))).collect()
+    assert [r[0] for r in got] == [3, 2, 1, 1, 2, 2]
