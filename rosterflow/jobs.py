@@ -42,6 +42,8 @@ FRESHNESS_NOW = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 BACKFILL_BEFORE = "2025-01-01"
 # Change-log version the point-in-time view is rebuilt at.
 AS_OF_VERSION = 60
+# Change-log version up to which a downstream copy is brought from there.
+SYNC_VERSION = 120
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,6 +425,27 @@ def stale_members_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stale_members_by_client(_members(spark, tables_dir))
 
 
+def audit_quarantine_by_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, validation rule and business week: records and how many failed the rule."""
+    return profiling.quarantine_trend(quality.tag_reasons(quality.normalize_feed(_feed(spark, tables_dir))), quality.REASONS)
+
+
+def unaudited_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing deliveries without any ledger row a day after they arrived."""
+    landing = read_table(spark, tables_dir, "landing_files")
+    return monitoring.unaudited_landings(landing, _ledger(spark, tables_dir), FRESHNESS_NOW)
+
+
+def deidentified_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generalized member rows that at least five member ids share, for development and test."""
+    return privacy.deidentified_extract(_members(spark, tables_dir))
+
+
+def net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member rows to add and remove to bring a copy from change-log version 60 to 120."""
+    return changelog.net_changes(_changes(spark, tables_dir), AS_OF_VERSION, SYNC_VERSION)
+
+
 # Members, audited files and the latest ingestion of every client that either table knows.
 CLIENT_OVERVIEW_SQL = """
 SELECT client_id,

@@ -156,3 +156,13 @@ def missing_file_days(
         .distinct()
     )
     return days.join(covered, ["client_id", "missing_date"], "left_anti")
+
+
+def unaudited_landings(landing: DataFrame, ledger: DataFrame, now: dt.datetime, min_hours: float = 24.0) -> DataFrame:
+    """Deliveries that arrived at least ``min_hours`` before ``now`` and whose file name has no ledger row."""
+    waiting = (F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros(F.col("arrival_time").cast("timestamp"))) / F.lit(3.6e9)
+    deliveries = landing.select("file_path", "arrival_time").distinct().select(
+        "file_path", "arrival_time", file_name_of("file_path").alias("file_name"), waiting.alias("hours_waiting")
+    )
+    unseen = deliveries.where(F.col("hours_waiting") >= min_hours).join(ledger.select("file_name"), "file_name", "left_anti")
+    return unseen.select("file_path", "arrival_time", "file_name", client_id_of("file_name").alias("client_id"), "hours_waiting")

@@ -76,3 +76,20 @@ def protect_pii(members: DataFrame, policy: DataFrame, role: str, salt: str) ->
         if expr is not None:
             cols.append(expr.alias(field.name))
     return members.select(*cols)
+
+
+def deidentified_extract(members: DataFrame, k: int = 5) -> DataFrame:
+    """Generalized member rows whose birth decade, gender and region at least ``k`` member ids share."""
+    zip5 = F.when(F.col("zip5").between(0, 99999), F.lpad(F.col("zip5").cast("string"), 5, "0"))
+    rows = members.select(
+        (F.floor(F.year("dob") / 10) * 10).cast("int").alias("birth_decade"),
+        "gender",
+        F.substring(zip5, 1, 1).alias("region"),
+        "plan_id",
+        "member_id",
+    )
+    traits = ["birth_decade", "gender", "region"]
+    large = rows.groupBy(*traits).agg(F.count_distinct("member_id").alias("ids")).where(F.col("ids") >= k)
+    large = large.select(*[F.col(c).alias(f"_{c}") for c in traits])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in traits]
+    return rows.join(large, same, "left_semi").select(*traits, "plan_id")

@@ -7,7 +7,7 @@ before the final group so no group is collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions import DOB_LAYOUTS, client_id_of, dob_layout, file_name_of, parse_dob
@@ -183,3 +183,23 @@ def reason_share_by_client(normalized_tagged: DataFrame) -> DataFrame:
         "records",
         (F.lit(100.0) * F.col("failing") / F.col("records")).alias("share_pct"),
     )
+
+
+def quarantine_trend(tagged: DataFrame, reasons: list[str]) -> DataFrame:
+    """Per (client, reason, business week): records and how many of them failed that rule.
+
+    Weeks without that failure are listed too, so a fault that was mended shows; rules that no
+    record of the client ever failed are not.
+    """
+    week = F.trunc("creation_date", "week").alias("week_start")
+    failing = [F.count_if(F.array_contains("quarantine_reason", r)).alias(f"failing_{i}") for i, r in enumerate(reasons)]
+    weeks = tagged.groupBy("client_id", week).agg(F.count(F.lit(1)).alias("records"), *failing)
+    by_reason = F.array(
+        *[F.struct(F.lit(r).alias("reason"), F.col(f"failing_{i}").alias("quarantined")) for i, r in enumerate(reasons)]
+    )
+    rows = weeks.select("client_id", "week_start", "records", F.inline(by_reason))
+    ever = F.sum("quarantined").over(Window.partitionBy("client_id", "reason"))
+    share = F.lit(100.0) * F.col("quarantined") / F.col("records")
+    return rows.withColumn("ever", ever).where(F.col("ever") > 0).select(
+        "client_id", "reason", "week_start", "records", "quarantined", share.alias("invalid_pct")
+    )
