@@ -2,9 +2,9 @@
 
 The approved registry is the registered nine-field feed schema plus any extra header
 columns an operator approved. The reconciliation reports, per column, where it appears and
-what to do: extra string columns found in landing headers are additions (applied to the
-member table as nullable columns, NULL for existing rows); registered columns missing from
-some files, or found at other positions, are flagged as breaking for review.
+what to do: approved columns that the member table lacks are additions (nullable, NULL for
+existing rows); other extra columns found in landing headers are only proposed; registered
+columns missing from some files, or found at other positions, are flagged for review.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def reconcile(headers: DataFrame, members: DataFrame, approved: list[str] | None
     """Per header or registered column: files carrying it, files total and the action.
 
     ``headers``: ``file_path``, ``names`` (one row per landing file). ``approved``: extra
-    columns already approved; unapproved extras are proposed as ``add``.
+    columns already approved; other extras are proposed (``propose``), never added.
     """
     approved = approved or []
     registry = FEED_FIELDS + approved
@@ -46,7 +46,8 @@ def reconcile(headers: DataFrame, members: DataFrame, approved: list[str] | None
     in_registry = F.array_contains(reg, F.col("column_name"))
     files_with = F.coalesce(F.col("files_with_column"), F.lit(0))
     action = (
-        F.when(~in_registry, F.lit("add"))
+        F.when(in_registry & F.col("in_member_table").isNull(), F.lit("add"))
+        .when(~in_registry, F.lit("propose"))
         .when(files_with < F.col("files_total"), F.lit("flag_missing"))
         .when(F.coalesce(F.col("files_moved"), F.lit(0)) > 0, F.lit("flag_moved"))
         .otherwise(F.lit("keep"))
