@@ -159,13 +159,13 @@ def _fit_plane(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression, with a little shrinkage that keeps separable labels finite."""
+def _fit_curve(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression, with a little shrinkage that keeps separable labels finite."""
     w, shrink = np.zeros(x.shape[1]), np.diag([0.1] * (x.shape[1] - 1) + [1e-6])
     for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + shrink
-        w = w + np.clip(np.linalg.solve(curvature, x.T @ (toxic - p) - shrink @ w), -1, 1)
+        curvature = (x * (weight * (p * (1 - p) + 1e-9))[:, None]).T @ x + shrink
+        w = w + np.clip(np.linalg.solve(curvature, x.T @ (weight * (toxic - p)) - shrink @ w), -1, 1)
     return w
 
 
@@ -195,10 +195,16 @@ def _apart(words: list[str], most: int) -> list[str]:
     return [words[i] for i in chosen]
 
 
-def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
-    """Train on labelled texts. Without both labels, or without telling words, all texts score the toxic share."""
+def fit(texts: list[str | None], toxic: list[bool], totals: tuple[int, int] | None = None) -> ToxicityModel:
+    """Train on labelled texts. Without both labels, or without telling words, all texts score the toxic share.
+
+    ``totals`` are the clean and toxic texts that a sample was drawn from. Each text then stands
+    for its part of them, so that scores mean the same whatever the sample holds of each label.
+    """
     labels = np.array(toxic, bool)
-    share = (labels.sum() + 1) / (len(labels) + 2)
+    held = np.array([(~labels).sum(), labels.sum()])
+    clean_total, toxic_total = totals or held
+    share = (toxic_total + 1) / (clean_total + toxic_total + 2)
     constant = ToxicityModel([], np.zeros(0), -1.0, np.array([0, 0, np.log(share / (1 - share))]))
     split = [words_of(t) for t in texts]
     bad = _spread([w for w, label in zip(split, labels) if label])
@@ -233,14 +239,17 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     plane = _fit_plane(x, y, weight)
     margin = near @ plane[:-1] + plane[-1]
     traits = np.array([_traits(np.array([margin[known[w]] for w in words])) for words in split])
-    return ToxicityModel(landmarks, root @ plane[:-1], float(plane[-1]), _fit_curve(traits, labels))
+    stands_for = (np.array([clean_total, toxic_total]) / held)[labels.astype(int)]
+    curve = _fit_curve(traits, labels, stands_for / stands_for.mean())
+    return ToxicityModel(landmarks, root @ plane[:-1], float(plane[-1]), curve)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on at most ``sample`` texts of each label, chosen by a hash of their ids.
 
     ``labels`` is (doc_id, toxic as 0 or 1); other values and nulls are left out. Only this
-    bounded sample reaches the driver.
+    bounded sample reaches the driver; it is weighted by how many labelled documents there are
+    of each kind.
     """
     parts = [
         labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -248,7 +257,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     ]
     chosen = F.broadcast(parts[0].union(parts[1]))
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").collect()
-    return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
+    labelled = documents.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+    totals = labelled.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows], tuple(totals))
 
 
 @lru_cache(maxsize=1)
