@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary spends few tokens on words and identifiers and many on random
 characters. Long unbroken strings with few characters per token are therefore reported,
-unless they are plain numbers, digests or identifiers of a known form.
+unless they are plain numbers, digests or identifiers of a known form. Where a string as a whole
+reads like language, as a path does, its long parts are judged one by one.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_PART = re.compile(r"[A-Za-z0-9+]{20,}")
+_SEPARATORS = str.maketrans("", "", "+/_=-")
 # Digests by their length in hex digits, UUIDs, and numbers with separators.
 _KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+|[^0-9]+)\Z"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+)\Z"
 )
 # Characters per token: random letters and digits come to about 1.7, words to 2.5 and more.
 CHARACTERS_PER_TOKEN = 2.1
+# The same for strings without digits, which are words far more often.
+LETTERS_PER_TOKEN = 2.0
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,14 +64,30 @@ def known_shapes(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _is_random(string: str, vocabulary: str, most: float) -> bool:
+    if _KNOWN.match(string):
+        return False
+    if not any(map(str.isdigit, string)):
+        # Separators are tokens of their own and would make short words look random.
+        string, most = string.translate(_SEPARATORS), min(most, LETTERS_PER_TOKEN)
+    return len(string) < most * len(_encoding(vocabulary).encode_ordinary(string))
+
+
 def random_strings(text: str, vocabulary: str, known: list[Span], most: float = CHARACTERS_PER_TOKEN) -> list[Span]:
-    """Unbroken strings with fewer than ``most`` characters per token that no span in ``known`` touches."""
+    """Unbroken strings with fewer than ``most`` characters per token that no span in ``known`` touches.
+
+    Of a string that isn't reported whole, the parts between / = _ and - that are long enough
+    are judged alike. Strings without digits must have fewer than ``LETTERS_PER_TOKEN``.
+    """
     found = []
     for m in _UNBROKEN.finditer(text):
-        if _KNOWN.match(m[0]) or any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        if len(m[0]) < most * len(_encoding(vocabulary).encode_ordinary(m[0])):
-            found.append((m.start(), 3, m.end()))
+        parts = [p.span() for p in _PART.finditer(text, *m.span())]
+        for first, last in dict.fromkeys([m.span(), *parts]):
+            touched = any(start < last and first < end for start, _, end in known)
+            if not touched and _is_random(text[first:last], vocabulary, most):
+                found.append((first, 3, last))
+                if (first, last) == m.span():
+                    break
     return found
 
 
