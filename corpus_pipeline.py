@@ -19,6 +19,15 @@ TOXIC = 0.5
 MOST_PASSES = 2.0
 
 
+# Number of a row within a stage, for documents whose ids repeat or are missing.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that each read gives the same ones."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model trained on all labels doesn't find toxic."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
@@ -38,11 +47,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, and those of small sources as often as the target mixture says."""
-    counted = docs.select("doc_id", "source", mixing.token_estimate(F.col("text")).alias("tokens"))
-    copies = mixing.mix_by_repetition(counted, MOST_PASSES).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    """Every row at least once, and those of small sources as often as the target mixture says."""
+    rows = numbered(docs)
+    counted = rows.select(F.col(ROW).alias("doc_id"), "source", mixing.token_estimate(F.col("text")).alias("tokens"))
+    # The first pass holds every row, so only further ones need to be looked up.
+    more = mixing.mix_by_repetition(counted, MOST_PASSES).where("pass > 0").groupBy(F.col("doc_id").alias(ROW)).agg(F.count(F.lit(1)).alias("_more"))
+    copies = F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)).cast("int"))
+    return rows.join(more, ROW, "left").withColumn("_copy", F.explode(copies)).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
