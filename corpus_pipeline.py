@@ -35,10 +35,18 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = jaccard_join.near_duplicates(docs)
-    dropped = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each near-duplicate class the row with the smallest id; one without an id only if all lack it.
+
+    Rows repeated under one id count as duplicates too. Texts without words are in no class and stay.
+    """
+    rows = numbered(docs)
+    classes = jaccard_join.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    linked = classes.where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
+    members = stored(linked.join(rows.select(ROW, "doc_id"), ROW), "class-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = members.groupBy("class_id").agg(first[ROW].alias(ROW))
+    dropped = members.select(ROW).join(kept, ROW, "left_anti")
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
