@@ -38,7 +38,7 @@ def spelling(raw: np.ndarray, found: W.Words, first: int, size: int) -> bytes:
 class WindowSet:
     """The windows of some benchmark items, looked up by the hash of their words."""
 
-    def __init__(self, items: list[tuple[str, str | None]], width: int) -> None:
+    def __init__(self, items: list[tuple[str | None, str | None]], width: int) -> None:
         self.width = width
         self.by_size: dict[int, dict[int, dict[bytes, set[str]]]] = {}
         raw, bounds = W.text_bytes(pa.array([text for _, text in items], pa.string()))
@@ -50,7 +50,8 @@ class WindowSet:
             for i in np.flatnonzero(np.minimum(counts, width) == size):
                 for k in range(found.first[i], found.first[i + 1] - size + 1):
                     names = known.setdefault(int(hashes[k]), {}).setdefault(spelling(raw, found, k, size), set())
-                    names.add(items[i][0])
+                    if items[i][0] is not None:
+                        names.add(items[i][0])
 
     def hits(self, raw: np.ndarray, found: W.Words) -> Iterator[tuple[int, int, set[str]]]:
         """First word, end and items of every verified window in ``raw``, in order of size and place."""
@@ -63,7 +64,7 @@ class WindowSet:
             at = np.minimum(np.searchsorted(values, hashes[maybe]), len(values) - 1)
             for k in maybe[values[at] == hashes[maybe]].tolist():
                 names = known[int(hashes[k])].get(spelling(raw, found, k, size))
-                if names:
+                if names is not None:
                     yield k, k + size, names
 
 
@@ -115,11 +116,12 @@ def find_passages(
     Adds ``n_words``, ``hit_spans`` (word ranges [first, end) inside benchmark windows, merged
     and in order) and ``hit_items`` (ids of the items hit, as sorted strings); columns of these
     names are replaced. Null and empty texts have no words and hit nothing; an item without
-    words is ignored; equal items all count. Every row is judged on its own, so repeated rows
+    words is ignored; equal items all count. The words of an item without an id are hit like any
+    others, only ``hit_items`` can't name it. Every row is judged on its own, so repeated rows
     and null keys are kept as they are.
     """
     spark = documents.sparkSession
-    known = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
+    known = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     added = {"n_words": F.lit(0).cast("long"), "hit_spans": F.lit(None).cast(_SPANS), "hit_items": F.lit(None).cast(_ITEMS)}
