@@ -57,7 +57,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every row at least once, and those of small sources as often as the target mixture says."""
     rows = numbered(docs)
-    counted = rows.select(F.col(ROW).alias("doc_id"), "source", mixing.token_estimate(F.col("text")).alias("tokens"))
+    texts = rows.select(F.col(ROW).alias("doc_id"), "source", "text")
+    counted = token_files.token_counts(texts, queries.tokenizer_path(queries.TOKENIZER_FILE))
     # The first pass holds every row, so only further ones need to be looked up.
     more = mixing.mix_by_repetition(counted, MOST_PASSES).where("pass > 0").groupBy(F.col("doc_id").alias(ROW)).agg(F.count(F.lit(1)).alias("_more"))
     copies = F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)).cast("int"))

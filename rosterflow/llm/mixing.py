@@ -21,11 +21,6 @@ _ROUNDS = 6
 _CELLS = 1024
 
 
-def token_estimate(text: Column) -> Column:
-    """Tokens of a text for the purpose of shares: words separated by white space."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def source_tokens(documents: DataFrame) -> DataFrame:
     """Documents and tokens per ``source`` of ``documents`` (source, tokens); null is a source of its own."""
     return documents.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.sum("tokens").alias("tokens"))

@@ -49,8 +49,8 @@ def tokenizer_path(name: str) -> str:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document copy of the temperature-weighted source mixture, with its block."""
-    documents = read_table(spark, tables_dir, "documents")
-    counted = documents.select("doc_id", "source", mixing.token_estimate(F.col("text")).alias("tokens"))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    counted = token_files.token_counts(documents, tokenizer_path(TOKENIZER_FILE))
     return mixing.mix_by_repetition(counted, MOST_PASSES)
 
 

@@ -173,6 +173,30 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """``documents`` with the number of ``tokens`` of each whole text in place of ``text``, stored; null counts as empty.
+
+    ``tokenizer`` is a path as for ``write_token_files``; end ids are not counted.
+    """
+    at = documents.columns.index("text")
+    schema = documents.withColumn("text", F.lit(0).cast("long")).withColumnRenamed("text", "tokens").schema
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import os
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        words = _tokenizer(tokenizer)
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                some = batch.slice(first, 256)
+                columns = list(some.columns)
+                ids = words.encode([t or "" for t in columns[at].to_pylist()])
+                columns[at] = pa.array([len(x) // 4 for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return stored(documents.mapInArrow(count, schema), "token-counts")
+
+
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, name: str = "token-files") -> DataFrame:
     """Write the ids of ``documents`` (doc_id, text) in ascending doc_id order; returns the stored rows.
 
