@@ -157,7 +157,7 @@ def smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links (a, b) between ``sets`` (id, places) that connect all similar pairs, and few others."""
-    trees = F.array(*[F.lit(t).cast("long") for t in range(trees_for(recall, similarity, 3))])
+    trees = F.array(*[F.lit(t).cast("long") for t in range(trees_for(recall, similarity, DEPTH))])
     nodes = sets.select("id", F.explode(F.flatten(F.transform(trees, lambda t: _branches(t, F.col("places"), similarity)))).alias("branch"))
     # Four deviations of the share of equal places below the wanted similarity.
     least_equal = math.floor(PLACES * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)))
