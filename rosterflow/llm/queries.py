@@ -18,6 +18,7 @@ from rosterflow.llm import (
     mixing,
     repeated_passages,
     secret_scan,
+    sequence_packing,
     sharding,
     token_files,
     toxicity,
@@ -36,6 +37,8 @@ URL_RULES = (
 # Passes that a small source may be repeated in the mixture.
 MOST_PASSES = 4.0
 SHARDS = 16
+# Tokens in a training sequence.
+SEQUENCE_TOKENS = 1024
 # One text in so many is held out of training.
 FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -137,3 +140,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     placed = sharding.assign_shards(rows, "doc_id", [1.0] * SHARDS)
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 1024 tokens."""
+    documents = read_table(spark, tables_dir, "documents")
+    pieces = sequence_packing.token_pieces(documents, tokenizer_path(TOKENIZER_FILE), end_id=2, capacity=SEQUENCE_TOKENS)
+    return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

@@ -14,16 +14,15 @@ unused, ``u16`` exceptions, ``width`` 64-bit words per 64 ids, then a ``u16`` pl
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterflow.llm.text_encoder import encoder
 from rosterflow.session import stored
 
 # Ids in a block; a multiple of 64.
@@ -32,16 +31,9 @@ BLOCK = 512
 FITTING = 0.95
 # Ids after which a file row ends; a longer document gets a row of its own.
 ROW_IDS = 1 << 18
-# Words whose ids a task remembers.
-_REMEMBERED = 900_000
-
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 _EXCEPTION = np.dtype([("place", "<u2"), ("value", "<u4")])
 
-# White space that a tokenizer may join across the words' borders: unusual characters and long runs.
-_UNUSUAL = re.compile(r"[^\S \n]")
-_RUNS = tuple(a + b + c for a in " \n" for b in " \n" for c in " \n")
-
 FILE_SCHEMA = "part int, row int, n_ids long, doc_ids array<long>, n_tokens array<long>, data binary"
 
 
@@ -115,64 +107,6 @@ def decode_ids(data: bytes) -> np.ndarray:
     return (grid + heads["least"][:, None]).reshape(-1)[:n_ids]
 
 
-class WordTokenizer:
-    """Encodes whole texts with a byte-level BPE tokenizer, remembering the ids of recent words.
-
-    Byte-level BPE never joins across the border before a space or line end, unless white
-    space comes in runs; such texts are encoded in one piece.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        # A byte-level vocabulary writes each byte as one character.
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, encoding those that start with white space in long rows."""
-        alone = [w for w in words if len(w) < 2 or w[0] not in " \n"]
-        self.known.update(zip(alone, self._encode(alone)))
-        rows = [w for w in words if len(w) > 1 and w[0] in " \n"]
-        for first in range(0, len(rows), 4096):
-            some = rows[first : first + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(w.encode()) for w in some])
-            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(some, (4 * cuts).tolist()):
-                self.known[word] = raw[at:end]
-                at = end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces: list[list[str] | None] = []
-        for text in texts:
-            if "<|" in text or text[-2:].isspace() or any(r in text for r in _RUNS) or _UNUSUAL.search(text):
-                pieces.append(None)
-            else:
-                first, *rest = text.replace("\n", " \n").split(" ")
-                pieces.append([first, *[w if w[:1] == "\n" else " " + w for w in rest]])
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        self._learn(list(set().union(*[p for p in pieces if p]) - self.known.keys()))
-        whole = iter(self._encode([t for t, p in zip(texts, pieces) if p is None]))
-        ids_of = self.known.__getitem__
-        return [next(whole) if p is None else b"".join(map(ids_of, p)) for p in pieces]
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``documents`` with the number of ``tokens`` of each whole text in place of ``text``, stored; null counts as empty.
 
@@ -182,65 +116,48 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     schema = documents.withColumn("text", F.lit(0).cast("long")).withColumnRenamed("text", "tokens").schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = _tokenizer(tokenizer)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                some = batch.slice(first, 256)
-                columns = list(some.columns)
-                ids = words.encode([t or "" for t in columns[at].to_pylist()])
-                columns[at] = pa.array([len(x) // 4 for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            columns = list(batch.columns)
+            columns[at] = pa.array(encoder(tokenizer).count(columns[at]), pa.int64())
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return stored(documents.mapInArrow(count, schema), "token-counts")
 
 
-def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, name: str = "token-files") -> DataFrame:
-    """Write the ids of ``documents`` (doc_id, text) in ascending doc_id order; returns the stored rows.
+def write_token_files(
+    documents: DataFrame, tokenizer: str, end_id: int, order: Sequence[str] = ("doc_id",), name: str = "token-files"
+) -> DataFrame:
+    """Write the ids of ``documents`` (doc_id, text) in ascending ``order``; returns the stored rows.
 
     ``tokenizer`` is the path of a byte-level BPE definition that every executor can read.
-    Each document, also a null or empty one, ends with ``end_id``. Files hold ranges of
-    doc_ids, so file order is document order; null doc_ids come first, and rows of equal
-    doc_id are neighbours in no fixed order. See the module's description for the format.
+    Each document, also a null or empty one, ends with ``end_id``. Files hold ranges of the
+    order columns, so file order is document order; nulls come first, and rows that are equal
+    in the order are neighbours in no fixed order. See the module's description for the format.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, end = _tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
-        docs: list[int | None] = []
-        ids: list[bytes] = []
-        part, row, size = 0, 0, 0
-
-        def flush() -> pa.RecordBatch:
-            columns = [[part], [row], [size], [docs], [[len(x) // 4 for x in ids]], [encode_ids(np.frombuffer(b"".join(ids), "<u4"))]]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            names = ["part", "row", "n_ids", "doc_ids", "n_tokens", "data"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
+        row = 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                part = some.column(2)[0].as_py()
-                found = words.encode([t or "" for t in some.column(1).to_pylist()])
-                for doc, x in zip(some.column(0).to_pylist(), found):
-                    if docs and size + len(x) // 4 >= ROW_IDS:
-                        yield flush()
-                        docs, ids, row, size = [], [], row + 1, 0
-                    docs.append(doc)
-                    ids.append(x + end)
-                    size += len(x) // 4 + 1
-        if docs:
-            yield flush()
-
+            ids, bounds = encoder(tokenizer).encode(batch.column(1))
+            ends = bounds[1:] + np.arange(1, len(bounds))
+            ids = np.insert(ids, bounds[1:], end_id)
+            first = 0
+            while first < len(batch):
+                start = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, start + ROW_IDS, "right")))
+                docs = pa.array([batch.column(0).slice(first, last - first).to_pylist()], pa.list_(pa.int64()))
+                sizes = pa.array([np.diff(ends[first:last], prepend=start)], pa.list_(pa.int64()))
+                data = pa.array([encode_ids(ids[start : ends[last - 1]])], pa.binary())
+                numbers = [pa.array([n], kind) for n, kind in ((batch.column(2)[0].as_py(), pa.int32()), (row, pa.int32()), (ends[last - 1] - start, pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*numbers, docs, sizes, data], names=["part", "row", "n_ids", "doc_ids", "n_tokens", "data"])
+                first, row = last, row + 1
+
+    places = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order)]
     ordered = (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .withColumn("part", F.spark_partition_id())
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
+        .repartitionByRange(*[f"_order{i}" for i in range(len(order))])
+        .sortWithinPartitions(*[f"_order{i}" for i in range(len(order))])
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
     )
     return stored(ordered.mapInArrow(encode, FILE_SCHEMA), name)
 
