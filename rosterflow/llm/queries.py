@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm import (
+    collocations,
     decontaminate,
+    hard_negatives,
     host_reputation,
     jaccard_join,
     mixing,
@@ -24,6 +26,7 @@ from rosterflow.llm import (
     toxicity,
     vector_search,
 )
+from rosterflow.session import stored
 from rosterflow.sources.tables import read_table
 
 # Editorial rules on hosts and paths.
@@ -147,3 +150,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     pieces = sequence_packing.token_pieces(documents, tokenizer_path(TOKENIZER_FILE), end_id=2, capacity=SEQUENCE_TOKENS)
     return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest 2000 phrases of every language, with the counts behind their scores."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with one label in seven moved on to imitate label noise."""
+    table = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # The label travels with the id through the check of the components.
+    labelled = table.select(F.struct("vec_id", label.alias("label")).alias("vec_id"), "embedding")
+    rows = stored(vector_search.usable_vectors(labelled, scale=256).select("vec_id.*", "vector"), "labelled-vectors")
+    return hard_negatives.hard_negatives(rows.where("vec_id % 50 = 0"), rows)
