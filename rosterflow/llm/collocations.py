@@ -30,7 +30,7 @@ FILTER_BITS = 27
 PARTITION_BYTES = 1 << 30
 LEAST_PARTITIONS = 64
 # Text bytes that are summarised at a time.
-_BLOCK = 16 << 20
+_BLOCK = 8 << 20
 
 _SPACE = np.isin(np.arange(256), [9, 32])
 _BREAK = np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
@@ -84,18 +84,42 @@ class Phrases:
             passed[at] = True
             yield size, at, hashed
 
-    def counts(self, at: np.ndarray, size: int) -> pa.RecordBatch:
+    def counts(self, at: np.ndarray, size: int) -> pa.Table:
         """How often each phrase of ``size`` words that starts ``at`` one of these words occurs, per language."""
         columns = {"lang": self.lang[at], **{f"w{k}": self.word[at + k] for k in range(size)}}
         found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
         phrase = pc.binary_join_element_wise(*[self.words.take(found[f"w{k}"].combine_chunks()) for k in range(size)], " ")
-        langs = self.langs.take(found["lang"].combine_chunks())
-        return _counted(langs, phrase, size, found["count_all"].combine_chunks())
+        return _counted(self.langs.take(found["lang"].combine_chunks()), phrase, size, found["count_all"])
 
+    def totals(self) -> pa.Table:
+        """The number of words per language, as the count of a phrase without words."""
+        words = np.bincount(self.lang, minlength=len(self.langs))
+        return _counted(self.langs, pa.array([""] * len(words), pa.string()), 0, pa.array(words))
 
-def _counted(langs: pa.Array, phrase: pa.Array, size: int, count: pa.Array) -> pa.RecordBatch:
-    columns = [langs, phrase, pa.array(np.full(len(langs), size, np.int32)), count.cast(pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "count"])
+
+def _counted(langs: pa.Array, phrase: pa.Array, size: int, count: pa.Array) -> pa.Table:
+    return pa.table([langs, phrase, pa.array(np.full(len(langs), size, np.int32)), count.cast(pa.int64())], names=["lang", "phrase", "size", "count"])
+
+
+class Counts:
+    """Counts of phrases from several tables, added up whenever their rows have doubled."""
+
+    def __init__(self) -> None:
+        self.tables: list[pa.Table] = []
+        self.rows, self.most = 0, 1 << 17
+
+    def add(self, table: pa.Table) -> None:
+        self.tables.append(table)
+        self.rows += len(table)
+        if self.rows > self.most:
+            self.most = max(self.most, 2 * len(self.merged()))
+
+    def merged(self) -> pa.Table:
+        keys = ["lang", "phrase", "size"]
+        table = pa.concat_tables(self.tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        self.tables = [table.rename_columns([*keys, "count"])]
+        self.rows = len(table)
+        return self.tables[0]
 
 
 def _has(bits: np.ndarray, hashed: np.ndarray) -> np.ndarray:
@@ -112,7 +136,7 @@ class Summary:
 
     def __init__(self, room: int) -> None:
         self.room, self.lost = room, 0
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
 
@@ -168,49 +192,55 @@ def surviving(texts: DataFrame, sizes: Sequence[int], filters: dict[int, np.ndar
     A phrase that reaches the threshold within one block is sure to survive. It is reported at
     once and adds nothing to the mass, so one very common phrase doesn't inflate its partition.
     """
-    shift = np.uint64(64 - (partitions.bit_length() - 1))
+    part_bits = partitions.bit_length() - 1
     slice_bits = (1 << FILTER_BITS) // partitions
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             found = [hashed for size, _, hashed in block.runs(max(sizes), filters) if size in sizes]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            # The partition and 32 further bits: phrases that agree in them are counted together.
+            keys, counts = np.unique(np.concatenate(found) >> np.uint64(32 - part_bits), return_counts=True)
             sure, keys, counts = keys[counts >= least], keys[counts < least], counts[counts < least]
-            every = np.arange(partitions + 1)
-            ends, sure_ends = np.searchsorted(keys >> shift, every), np.searchsorted(sure >> shift, every)
+            every = np.arange(partitions + 1).astype(np.uint64) << np.uint64(32)
+            ends, sure_ends = np.searchsorted(keys, every), np.searchsorted(sure, every)
             mass = np.concatenate([[0], np.cumsum(counts)])[ends]
-            parts = np.flatnonzero(np.diff(ends) + np.diff(sure_ends))
-            cut = lambda values, at: pa.array([values[at[p] : at[p + 1]].tobytes() for p in parts], pa.binary())
-            columns = [pa.array(parts, pa.int32()), pa.array(np.diff(mass)[parts], pa.int64())]
-            columns += [cut(sure, sure_ends), cut(keys, ends), cut(counts.astype("<u4"), ends)]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "mass", "sure", "keys", "counts"])
+            parts = np.flatnonzero(np.diff(ends) + np.diff(sure_ends)).astype(np.int32)
+            cut = lambda values, at: pa.array([values[at[p] : at[p + 1]].astype("<u4").tobytes() for p in parts], pa.binary())
+            none = pa.array([b""] * len(parts), pa.binary())
+            names = ["part", "mass", "sure", "keys", "counts"]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.diff(mass)[parts]), cut(sure, sure_ends), none, none], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.nulls(len(parts), pa.int64()), none, cut(keys, ends), cut(counts, ends)], names=names)
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary, places = None, Summary(1), np.zeros(slice_bits, bool)
+        part, mass, summary, places = None, 0, None, np.zeros(slice_bits, bool)
 
         def mark(keys: np.ndarray) -> None:
-            places[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % slice_bits] = True
+            places[keys >> np.uint32(32 - FILTER_BITS + part_bits)] = True
 
         def bits() -> pa.RecordBatch:
-            mark(summary.reaching(least))
+            if summary is not None:
+                mark(summary.reaching(least))
             packed = np.packbits(places, bitorder="little").tobytes()
             return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], names=["part", "bits"])
 
         for batch in batches:
-            for p, mass, sure, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            for p, more, sure, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 if p != part:
                     if part is not None:
                         yield bits()
-                    part, summary, places = p, Summary(mass // least + 1), np.zeros(slice_bits, bool)
-                mark(np.frombuffer(sure, np.uint64))
-                summary.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, "<u4").astype(np.int64))
+                    part, mass, summary, places = p, 0, None, np.zeros(slice_bits, bool)
+                if more is not None:
+                    mass += more
+                    mark(np.frombuffer(sure, "<u4"))
+                else:
+                    summary = summary or Summary(mass // least + 1)
+                    summary.add(np.frombuffer(keys, "<u4"), np.frombuffer(counts, "<u4").astype(np.int64))
         if part is not None:
             yield bits()
 
-    summaries = stored(texts.mapInArrow(summarise, "part int, mass long, sure binary, keys binary, counts binary"), "summaries")
-    masses = stored(summaries.groupBy("part").agg(F.sum("mass").alias("mass")), "masses")
-    dealt = summaries.drop("mass").join(masses, "part").select("part", "mass", "sure", "keys", "counts")
-    dealt = dealt.repartition(partitions, "part").sortWithinPartitions("part")
+    summaries = texts.mapInArrow(summarise, "part int, mass long, sure binary, keys binary, counts binary")
+    # The masses of a partition come before its entries, since they decide how many entries it keeps.
+    dealt = summaries.repartition(partitions, "part").sortWithinPartitions("part", F.col("mass").isNull())
     out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for part, packed in dealt.mapInArrow(survivors, "part int, bits binary").collect():
         out[part * slice_bits // 8 : (part + 1) * slice_bits // 8] = np.frombuffer(packed, np.uint8)
@@ -233,16 +263,35 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int = LONGEST) -
         if sizes:
             filters |= dict.fromkeys(sizes, surviving(texts, sizes, filters, least, partitions))
 
+    columns = ["lang", "phrase", "size", "count"]
+    kinds = "lang array<string>, phrase array<string>, size array<int>, count array<long>"
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counts()
         for block in _blocks(batches):
-            words = np.bincount(block.lang, minlength=len(block.langs))
-            yield _counted(block.langs, pa.nulls(len(words), pa.string()), 0, pa.array(words))
+            counts.add(block.totals())
             for n, at, _ in block.runs(longest, filters):
-                yield block.counts(at, n)
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, count long")
-    totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
-    return stored(totals.where(F.col("size").eqNullSafe(0) | (F.col("count") >= least)), "phrases")
+                counts.add(block.counts(at, n))
+        if counts.rows:
+            table = counts.merged().combine_chunks()
+            part = pd.util.hash_array(table["phrase"].to_numpy().astype(object), categorize=False) % np.uint64(partitions)
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            ends = pa.array(np.append(starts, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, column.combine_chunks()) for column in table.take(order).columns]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *lists], names=["part", *columns])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counts()
+        for batch in batches:
+            counts.add(pa.table([column.flatten() for column in batch.columns], names=columns))
+        if counts.rows:
+            table = counts.merged()
+            yield from table.filter(pc.or_(pc.equal(table["size"], 0), pc.greater_equal(table["count"], least))).to_batches()
+
+    # Every task adds up its own counts first and sends those of a partition as one row.
+    dealt = texts.mapInArrow(count, f"part int, {kinds}").repartition(partitions, "part").select(columns)
+    return stored(dealt.mapInArrow(add_up, "lang string, phrase string, size int, count long"), "phrases")
 
 
 def collocations(documents: DataFrame, least: int = 100, most: int = 2000, longest: int = LONGEST) -> DataFrame:

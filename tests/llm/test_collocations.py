@@ -68,7 +68,7 @@ def test_no_texts_have_no_collocations(spark):
 
 def test_merged_summaries_keep_every_frequent_key():
     pick = np.random.default_rng(1)
-    keys = np.concatenate([np.repeat(np.arange(40), 60), pick.integers(100, 10**6, 30_000)]).astype(np.uint64)
+    keys = np.concatenate([np.repeat(np.arange(40), 60), pick.integers(100, 10**6, 30_000)]).astype(np.uint32)
     pick.shuffle(keys)
     summary = collocations.Summary(len(keys) // 60 + 1)
     for part in np.array_split(keys, 37):
