@@ -95,3 +95,9 @@ def dob_unparsable_known_shape(c: Column | str) -> Column:
     """True when the text has a known layout's shape but is not a real date in that layout."""
     d = _col(c)
     return dob_layout(d).isin([layout for _, layout in DOB_LAYOUTS]) & parse_dob(d).isNull()
+
+
+def exact_date(c: Column | str) -> Column:
+    """A date written exactly as yyyy-MM-dd, without spaces; anything else and impossible dates give NULL."""
+    d = _col(c)
+    return F.when(d.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.try_to_date(d, "yyyy-MM-dd"))

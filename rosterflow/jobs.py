@@ -19,6 +19,7 @@ from rosterflow.functions import client_id_of, file_name_of
 from rosterflow.operators import (
     approx,
     audit,
+    backlog,
     changelog,
     history,
     identity,
@@ -28,6 +29,7 @@ from rosterflow.operators import (
     quality,
     reports,
     rules,
+    transforms,
     upsert,
 )
 from rosterflow.plans import maintenance, member_table, versioned
@@ -88,8 +90,13 @@ def tag_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid rows of the feed, exact repeats collapsed, with their file's record count."""
-    return _split(spark, tables_dir).valid
+    """Valid rows of the feed, exact repeats collapsed, with their file's record count.
+
+    The failing rows are stored with their reasons in a quarantine table of the run.
+    """
+    split = _split(spark, tables_dir)
+    versioned.write_version(split.quarantine, new_work_dir(spark, "quarantine"), 1)
+    return split.valid
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,6 +390,13 @@ def partitioned_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.read_partitioned(spark, path)
 
 
+def migrate_zip_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the member table and its change log with ZIP codes as text; returns the member table."""
+    work = new_work_dir(spark, "zip-as-text")
+    maintenance.zip_as_text(_changes(spark, tables_dir)).write.parquet(f"{work}/member_changes")
+    return member_table.store(maintenance.zip_as_text(_members(spark, tables_dir)), f"{work}/members")
+
+
 def purge_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the largest client's rows and store the rewritten member table."""
     members = _members(spark, tables_dir)
@@ -463,3 +477,57 @@ FULL JOIN (
 def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ad hoc SQL over the member table and the audit ledger: an overview per client."""
     return views.query(_members(spark, tables_dir), _ledger(spark, tables_dir), CLIENT_OVERVIEW_SQL)
+
+
+# --- client configuration and quarantine -----------------------------------------------
+
+
+def _configured(spark: SparkSession, tables_dir: str, raw: DataFrame) -> quality.FeedSplit:
+    settings = [read_table(spark, tables_dir, name) for name in ("client_transforms", "client_rules")]
+    return transforms.configured_split(raw, *settings, defaults.RUN_TIME)
+
+
+def configured_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows of the feed after each client's own transforms and rules; failing rows are stored with all reasons."""
+    split = _configured(spark, tables_dir, _feed(spark, tables_dir))
+    versioned.write_version(split.quarantine, new_work_dir(spark, "quarantine"), 1)
+    return split.valid
+
+
+def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records that no valid record of the same member has corrected since.
+
+    All quarantined records are stored as the run's version of the quarantine table, which a
+    retried run replaces.
+    """
+    split = _split(spark, tables_dir)
+    versioned.write_version(split.quarantine, new_work_dir(spark, "quarantine"), 1)
+    return backlog.uncorrected(split)
+
+
+def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member table after quarantined records were run again under their clients' present settings.
+
+    The quarantine keeps the records' original text. Its next version holds only those that
+    still fail, so a second run finds nothing to recover.
+    """
+    work = new_work_dir(spark, "reprocess")
+    members = member_table.store(upsert.scd1_upsert(_members(spark, tables_dir), _valid(spark, tables_dir)), f"{work}/before")
+    versioned.write_version(quality.rejected(_feed(spark, tables_dir)), f"{work}/quarantine", 1)
+    again = _configured(spark, tables_dir, versioned.read_latest(spark, f"{work}/quarantine"))
+    failing = transforms.still_failing(again)
+    versioned.write_version(failing, f"{work}/quarantine", 2)
+    return member_table.store(upsert.scd1_upsert(members, again.valid), f"{work}/members")
+
+
+def retract_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member table as if the file with the most valid rows had never arrived.
+
+    The quarantine and the ledger rows of the run are stored without that file too, so a
+    corrected file of the same name counts as new.
+    """
+    feed, work = _feed(spark, tables_dir), new_work_dir(spark, "retract")
+    largest = _valid(spark, tables_dir).groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()
+    others = feed if largest is None else feed.where(file_name_of("file_path") != largest["file_name"])
+    audit.audit_counts(others, defaults.RUN_TIME, defaults.RUN_ID).write.parquet(f"{work}/ledger")
+    return member_table.load(quality.split_feed(others, defaults.RUN_TIME), _members(spark, tables_dir), work)

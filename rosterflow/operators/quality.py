@@ -9,6 +9,8 @@ order; a row with no failure is valid.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from rosterflow.functions import (
 )
 from rosterflow.operators.joins import attach_lookup
 from rosterflow.schemas import FEED_FIELDS
+from rosterflow.session import stored
 
 # Quarantine reason texts, in rule order. They are output data and must stay verbatim.
 REASON_ID_OR_PLAN = "Missing or invalid member_id/plan_id"
@@ -73,15 +76,22 @@ def reasons_column() -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(text)) for cond, text in checks]))
 
 
+def rejected(raw: DataFrame, dob_parser=parse_dob) -> DataFrame:
+    """The raw records that fail a rule, with their original text values."""
+    whole = raw.select("*", F.struct(*raw.columns).alias("record"))
+    return tag_reasons(_normalize_keep(whole, ["record"], dob_parser)).where(F.size("quarantine_reason") > 0).select("record.*")
+
+
 def tag_with_time(raw: DataFrame, run_time: dt.datetime, dob_parser=parse_dob, keep: list[str] | None = None) -> DataFrame:
     """Normalize, tag reasons and stamp the run time; ``keep`` carries raw columns through."""
     norm = _normalize_keep(raw, keep or [], dob_parser)
     return tag_reasons(norm).withColumn("ingestion_time", _run_time_col(run_time))
 
 
-def _normalize_keep(raw: DataFrame, keep: list[str], dob_parser) -> DataFrame:
-    renamed = raw.select(*FEED_FIELDS, "file_path", *[F.col(c).alias(f"_keep_{c}") for c in keep])
+def _normalize_keep(raw: DataFrame, keep: list[str], dob_parser, business_date: Column | None = None) -> DataFrame:
     file_name = file_name_of("file_path")
+    date = creation_date_of(file_name) if business_date is None else business_date
+    renamed = raw.select(*FEED_FIELDS, "file_path", date.alias("_date"), *[F.col(c).alias(f"_keep_{c}") for c in keep])
     return renamed.select(
         member_id_int("member_id").alias("member_id"),
         "first_name",
@@ -95,7 +105,7 @@ def _normalize_keep(raw: DataFrame, keep: list[str], dob_parser) -> DataFrame:
         "file_path",
         file_name.alias("file_name"),
         client_id_of(file_name).alias("client_id"),
-        creation_date_of(file_name).alias("creation_date"),
+        F.col("_date").alias("creation_date"),
         *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
 
@@ -113,27 +123,30 @@ def rows_per_file(raw: DataFrame) -> DataFrame:
 class FeedSplit:
     """The outcome of validating one feed: tagged rows, valid rows and quarantined rows.
 
-    ``valid`` is built on first use: it needs a size check of the per-file totals (a
-    Spark job) that jobs reading only the tagged or quarantined rows should not pay for.
+    ``valid`` is built on first use: it needs the per-file totals (a Spark job) that jobs
+    reading only the tagged or quarantined rows should not pay for.
     """
 
-    def __init__(self, raw: DataFrame, tagged: DataFrame, quarantine: DataFrame) -> None:
+    def __init__(self, raw: DataFrame, tagged: DataFrame, extra: Sequence[str] = ()) -> None:
         self.raw = raw
         self.tagged = tagged
-        self.quarantine = quarantine
+        self.extra = list(extra)
         self._valid: DataFrame | None = None
 
+    @property
+    def quarantine(self) -> DataFrame:
+        failing = self.tagged.where(F.size("quarantine_reason") > 0)
+        return failing.select(*FEED_FIELDS, *self.extra, "file_path", "quarantine_reason", "ingestion_time")
+
     @property
     def valid(self) -> DataFrame:
         if self._valid is None:
-            is_valid = F.size("quarantine_reason") == 0
-            # The per-file totals are a small aggregate: broadcast onto the valid rows (no
-            # shuffle of the feed), then one distinct whose partial aggregation collapses
-            # repeats map-side.
+            # The totals are written first: with their real size known, Spark sends them to the
+            # feed instead of moving the feed by file, where one file may hold most rows.
+            totals = stored(rows_per_file(self.raw), "file-totals")
+            passing = self.tagged.where(F.size("quarantine_reason") == 0)
             self._valid = (
-                attach_lookup(self.tagged.where(is_valid), rows_per_file(self.raw), ["file_path"])
-                .select(*VALID_COLUMNS, "total_rows")
-                .distinct()
+                attach_lookup(passing, totals, ["file_path"]).select(*VALID_COLUMNS, *self.extra, "total_rows").distinct()
             )
         return self._valid
 
@@ -148,15 +161,27 @@ def valid_rows_by_file(tagged: DataFrame, extra: list[str]) -> DataFrame:
     return tagged.where(F.size("quarantine_reason") == 0).select(*VALID_COLUMNS, *extra).distinct()
 
 
-def split_feed(raw: DataFrame, run_time: dt.datetime, dob_parser=parse_dob) -> FeedSplit:
+def split_feed(
+    raw: DataFrame,
+    run_time: dt.datetime,
+    dob_parser=parse_dob,
+    extra: Sequence[str] = (),
+    business_date: Column | None = None,
+    found_reasons: str | None = None,
+    keep: Sequence[str] = (),
+) -> FeedSplit:
     """Validate a raw feed and split it.
 
-    ``valid``: one row per distinct valid row over ``VALID_COLUMNS`` + ``total_rows``; exact
-    repeats inside a file collapse while equal rows of different files stay apart.
-    ``quarantine``: every failing row, repeats kept, with its reasons and the run time.
+    ``valid``: one row per distinct valid row over ``VALID_COLUMNS``, ``extra`` and
+    ``total_rows``; exact repeats inside a file collapse while equal rows of different files
+    stay apart. ``quarantine``: every failing row, repeats kept, with its reasons and the run
+    time. ``extra`` names further raw columns to carry along as sent. ``business_date`` dates
+    each record by an expression over the raw columns instead of by its file's name.
+    ``found_reasons`` names a raw column that lists reasons found by earlier checks. The raw
+    columns in ``keep`` stay with the tagged rows only.
     """
-    tagged = tag_reasons(normalize_feed(raw, dob_parser)).withColumn("ingestion_time", _run_time_col(run_time))
-    quarantine = tagged.where(F.size("quarantine_reason") > 0).select(
-        *FEED_FIELDS, "file_path", "quarantine_reason", "ingestion_time"
-    )
-    return FeedSplit(raw=raw, tagged=tagged, quarantine=quarantine)
+    carried = [*extra, *keep, *([found_reasons] if found_reasons else [])]
+    tagged = tag_reasons(_normalize_keep(raw, carried, dob_parser, business_date)).withColumn("ingestion_time", _run_time_col(run_time))
+    if found_reasons:
+        tagged = tagged.withColumn("quarantine_reason", F.concat("quarantine_reason", found_reasons)).drop(found_reasons)
+    return FeedSplit(raw, tagged, extra)

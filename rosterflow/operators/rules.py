@@ -39,20 +39,28 @@ def rules_by_client(rules: DataFrame) -> DataFrame:
     )
 
 
-def client_rules_check(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Records failing at least one of their client's rules, with the failed rule ids and
-    reasons in rule-id order; repeated records stay repeated."""
+def failed_rules(raw: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:
+    """``raw`` with ``failed``: the rules of its client that each record fails, in rule-id order.
+
+    Records of clients without rules have NULL, or are left out where ``how`` is ``inner``.
+    """
     with_client = raw.withColumn("_client", client_id_of(file_name_of("file_path")))
     per_client = rules_by_client(rules).withColumnRenamed("client_id", "_client")
-    joined = attach_lookup(with_client, per_client, ["_client"], how="inner")
+    joined = attach_lookup(with_client, per_client, ["_client"], how=how)
     values = F.map_from_arrays(
         F.array(*[F.lit(c) for c in FEED_FIELDS]), F.array(*[F.col(c) for c in FEED_FIELDS])
     )
     failed = F.filter("_rules", lambda r: _failed(r, F.try_element_at(values, r["column_name"])))
-    out = joined.withColumn("_failed", failed).where(F.size("_failed") > 0)
+    return joined.withColumn("failed", failed).drop("_client", "_rules")
+
+
+def client_rules_check(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Records failing at least one of their client's rules, with the failed rule ids and
+    reasons in rule-id order; repeated records stay repeated."""
+    out = failed_rules(raw.select(*FEED_FIELDS, "file_path"), rules, how="inner").where(F.size("failed") > 0)
     return out.select(
         *FEED_FIELDS,
         "file_path",
-        F.transform("_failed", lambda r: r["rule_id"]).alias("failed_rules"),
-        F.transform("_failed", lambda r: r["reason"]).alias("reasons"),
+        F.transform("failed", lambda r: r["rule_id"]).alias("failed_rules"),
+        F.transform("failed", lambda r: r["reason"]).alias("reasons"),
     )

@@ -145,7 +145,7 @@ def _apply(joined: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS) ->
     return out
 
 
-def _inserts(
+def inserted_rows(
     target: DataFrame, collapsed: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS
 ) -> DataFrame:
     """Collapsed source rows whose key the target lacks."""
@@ -156,6 +156,11 @@ def _inserts(
     return collapsed.join(keys, null_safe_match(collapsed, keys, key), "left_anti").select(*columns)
 
 
+def updated_rows(target: DataFrame, collapsed: DataFrame, spec: UpsertSpec = MEMBERS) -> DataFrame:
+    """Target rows that strictly newer source rows would change, with those rows' updatable values as ``s_`` columns."""
+    return _match_target(target, collapsed, spec).where("_newer")
+
+
 def scd1_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -176,7 +181,7 @@ def scd1_upsert(
     collapsed = collapse_once(source.select(*src_cols), order, extra_fixed, spec)
     joined = _match_target(target, collapsed, spec)
     updated = joined.select(*_apply(joined, columns, spec))
-    return updated.unionByName(_inserts(target, collapsed, columns, spec))
+    return updated.unionByName(inserted_rows(target, collapsed, columns, spec))
 
 
 def change_feed(
@@ -192,7 +197,7 @@ def change_feed(
     pre = F.struct(*[F.col(c) for c in columns], F.lit("update_preimage").alias("_change_type"))
     post = F.struct(*_apply(joined, columns, spec), F.lit("update_postimage").alias("_change_type"))
     updates = joined.select(F.inline(F.array(pre, post)))
-    inserts = _inserts(target, collapsed, columns, spec).withColumn("_change_type", F.lit("insert"))
+    inserts = inserted_rows(target, collapsed, columns, spec).withColumn("_change_type", F.lit("insert"))
     return updates.unionByName(inserts)
 
 

@@ -60,6 +60,18 @@ def erase_member(df: DataFrame, member_id) -> DataFrame:
     return df.where(~F.col("member_id").eqNullSafe(F.lit(member_id)))
 
 
+def zip_as_text(table: DataFrame) -> DataFrame:
+    """A member table or its change log with ``zip5`` as text of at least five digits.
+
+    The number lost leading zeros, which come back. Numbers that are no ZIP code keep their
+    plain text, so different numbers stay different. A table converted before is unchanged.
+    """
+    if dict(table.dtypes)["zip5"] == "string":
+        return table
+    plain = F.col("zip5").cast("string")
+    return table.withColumn("zip5", F.when(F.col("zip5").between(0, 99999), F.lpad(plain, 5, "0")).otherwise(plain))
+
+
 # --- incremental gold ------------------------------------------------------------------
 
 GOLD_DDL = "client_id string, member_id int, rows bigint"

@@ -9,6 +9,8 @@ columns missing from some files, or found at other positions, are flagged for re
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,42 @@ def apply_additions(members: DataFrame, report: DataFrame) -> DataFrame:
     return members
 
 
+def approvals(registry: DataFrame, headers: DataFrame, members: DataFrame, run_date: dt.date) -> DataFrame:
+    """What the stored approved schema asks to change: column_name, action, data_type, files.
+
+    ``registry`` is (column_name, data_type, approved_on); an approval counts from its day on.
+    ``headers`` is (file_path, names) of all files. Names compare trimmed and in lower case, and
+    of several approvals of one name the latest counts, then the smallest type. Actions: ``add``
+    an approved column that ``members`` lacks, ``breaking`` for one of its columns that is not
+    approved with its type, ``propose`` for a column that only files carry. ``files`` counts the
+    files that carry the name. Columns that need no action are left out.
+    """
+    name = lambda c: F.lower(F.trim(c))
+    latest = F.min(F.struct(-F.unix_date("approved_on"), "data_type"))["data_type"]
+    approved = registry.where(F.col("approved_on") <= F.lit(run_date)).groupBy(name("column_name").alias("column_name")).agg(latest.alias("data_type"))
+    known = {"integer": "int"}
+    stored_types = [(f.name.lower(), known.get(f.dataType.typeName(), f.dataType.simpleString())) for f in members.schema.fields]
+    stored_columns = headers.sparkSession.createDataFrame(stored_types, "column_name string, stored_type string")
+    carried = headers.select("file_path", F.explode(F.transform("names", name)).alias("column_name")).where("column_name <> ''")
+    files = carried.groupBy("column_name").agg(F.count_distinct("file_path").alias("files"))
+    joined = approved.join(stored_columns, "column_name", "full").join(files, "column_name", "full")
+    action = (
+        F.when(F.col("stored_type").isNull() & F.col("data_type").isNotNull(), "add")
+        .when(F.col("stored_type").isNotNull() & ~F.col("stored_type").eqNullSafe(F.col("data_type")), "breaking")
+        .when(F.col("stored_type").isNull(), "propose")
+    )
+    return joined.select("column_name", action.alias("action"), "data_type", F.coalesce("files", F.lit(0)).alias("files")).where("action is not null")
+
+
+def add_approved(members: DataFrame, report: DataFrame) -> DataFrame:
+    """``members`` with every column that ``report`` (see ``approvals``) adds, NULL and of the approved type.
+
+    Existing columns stay as they are, so a second reconciliation adds nothing.
+    """
+    added = report.where("action = 'add'").select("column_name", "data_type").orderBy("column_name").collect()
+    return members.select("*", *[F.lit(None).cast(r["data_type"]).alias(r["column_name"]) for r in added])
+
+
 class SchemaConflictError(ValueError):
     """A column exists on both sides with different types (a breaking change)."""
 

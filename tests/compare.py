@@ -8,6 +8,9 @@ import math
 import os
 
 import duckdb
+import pandas as pd
+
+from rosterflow.schemas import FEED_FIELDS
 
 TABLES = [
     "enrollment_rows",
@@ -18,8 +21,13 @@ TABLES = [
     "client_registry",
     "client_rules",
     "access_policy",
+    "client_transforms",
+    "schema_registry",
+    "history_files",
 ]
 
+FEED = [*FEED_FIELDS, "file_path"]
+
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -87,3 +95,12 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
             f"rows differ: spark={len(got)} reference={len(want)}\n"
             f"missing from spark: {missing}\nextra in spark: {extra}"
         )
+
+
+def with_feed(tables_dir, records, columns=FEED):
+    """The stored tables with ``records`` in place of the feed."""
+    con = duck(tables_dir)
+    frame = pd.DataFrame([[r.get(c) for c in columns] for r in records], columns=columns, dtype=object)
+    con.register("own_feed", frame)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW enrollment_rows AS SELECT {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in columns)} FROM own_feed")
+    return con
