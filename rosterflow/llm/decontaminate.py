@@ -136,7 +136,8 @@ def find_passages(
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns."""
-    return find_passages(documents, benchmark, width).where(F.size("hit_spans") == 0).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    return find_passages(rows, benchmark, width).where(F.size("hit_spans") == 0).select("document.*")
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -3,9 +3,11 @@
 Texts with equal shingle sets are one text from the start. Of every other set a signature of
 minimum hashes is kept. The join then splits the sets recursively: each node of a random tree
 samples a few signature places, and sets that agree in a place go down the same branch. Small
-branches are compared by brute force, larger ones split again. A similar pair survives a tree
-only with some probability, so several trees grow at once, as many as the target recall needs.
-Sets that the trees connect are finally compared exactly.
+branches are compared by brute force. In a larger one every set is compared with the first, and
+only sets that aren't nearly the same as that one are split again, so a large group of near
+copies costs little more than as many different texts. A similar pair survives a tree only with
+some probability, so several trees grow at once, as many as the target recall needs. Sets that
+the trees connect are finally compared exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ RECALL = 0.999
 PLACES = 64
 # Sets that a branch may hold to be compared by brute force.
 SMALL = 64
+# Equal signature places from which a set is nearly the same as its branch's first one.
+SAME = 54
 # Splits after which a branch counts as one group of candidates: its sets agree almost everywhere.
 DEPTH = 6
 # Sets compared with each other at a time in the exact comparison.
@@ -173,7 +177,15 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
             break
         if depth == DEPTH:
             links.append(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
-        nodes = large.join(sets, "id").select("id", F.explode(_branches(F.col("branch"), F.col("places"), similarity)).alias("branch"))
+            break
+        # Whatever is similar to a set that leaves here is similar enough to the first one, which stays.
+        firsts = large.select("branch", F.col("least").alias("id")).distinct().join(sets, "id")
+        firsts = stored(firsts.select("branch", F.col("places").alias("first_places")), "first-sets")
+        equal = F.size(F.filter(F.zip_with("places", "first_places", lambda x, y: x == y), lambda same: same))
+        met = stored(large.join(sets, "id").join(firsts, "branch").select("id", "branch", "least", equal.alias("equal")), "met-sets")
+        links.append(met.where((F.col("equal") >= least_equal) & (F.col("id") != F.col("least"))).select(F.col("id").alias("a"), F.col("least").alias("b")))
+        rest = met.where((F.col("equal") < SAME) | (F.col("id") == F.col("least")))
+        nodes = rest.join(sets, "id").select("id", F.explode(_branches(F.col("branch"), F.col("places"), similarity)).alias("branch"))
     out = links[0]
     for more in links[1:]:
         out = out.union(more)

@@ -34,7 +34,7 @@ ROW_IDS = 1 << 18
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 _EXCEPTION = np.dtype([("place", "<u2"), ("value", "<u4")])
 
-FILE_SCHEMA = "part int, row int, n_ids long, doc_ids array<long>, n_tokens array<long>, data binary"
+FILE_SCHEMA = "part string, row int, n_ids long, doc_ids array<long>, n_tokens array<long>, data binary"
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -132,34 +132,49 @@ def write_token_files(
     ``tokenizer`` is the path of a byte-level BPE definition that every executor can read.
     Each document, also a null or empty one, ends with ``end_id``. Files hold ranges of the
     order columns, so file order is document order; nulls come first, and rows that are equal
-    in the order are neighbours in no fixed order. See the module's description for the format.
+    in the order are neighbours in no fixed order. Without order columns the documents keep the
+    order of the stored files they are read from, and their texts aren't moved. See the module's
+    description for the format.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for batch in batches:
-            ids, bounds = encoder(tokenizer).encode(batch.column(1))
-            ends = bounds[1:] + np.arange(1, len(bounds))
-            ids = np.insert(ids, bounds[1:], end_id)
-            first = 0
-            while first < len(batch):
-                start = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, start + ROW_IDS, "right")))
-                docs = pa.array([batch.column(0).slice(first, last - first).to_pylist()], pa.list_(pa.int64()))
-                sizes = pa.array([np.diff(ends[first:last], prepend=start)], pa.list_(pa.int64()))
-                data = pa.array([encode_ids(ids[start : ends[last - 1]])], pa.binary())
-                numbers = [pa.array([n], kind) for n, kind in ((batch.column(2)[0].as_py(), pa.int32()), (row, pa.int32()), (ends[last - 1] - start, pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*numbers, docs, sizes, data], names=["part", "row", "n_ids", "doc_ids", "n_tokens", "data"])
-                first, row = last, row + 1
+            parts = batch.column(2).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
+            for begin, stop in zip(cuts[:-1], cuts[1:]):
+                docs, texts = (batch.column(k).slice(begin, stop - begin) for k in range(2))
+                for packed in _packed_rows(docs, *encoder(tokenizer).encode(texts), end_id):
+                    columns = [pa.array([parts[begin]], pa.string()), pa.array([row], pa.int32()), *packed]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "row", "n_ids", "doc_ids", "n_tokens", "data"])
+                    row += 1
 
     places = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order)]
-    ordered = (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
-        .repartitionByRange(*[f"_order{i}" for i in range(len(order))])
-        .sortWithinPartitions(*[f"_order{i}" for i in range(len(order))])
-        .select("doc_id", "text", F.spark_partition_id().alias("part"))
-    )
-    return stored(ordered.mapInArrow(encode, FILE_SCHEMA), name)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
+    part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+    if order:
+        names = [f"_order{i}" for i in range(len(order))]
+        rows = rows.repartitionByRange(*names).sortWithinPartitions(*names)
+    else:
+        part = F.concat(F.input_file_name(), F.lpad(F.input_file_block_start().cast("string"), 20, "0"), part)
+    return stored(rows.select("doc_id", "text", part.alias("part")).mapInArrow(encode, FILE_SCHEMA), name)
+
+
+def _packed_rows(docs: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> Iterator[list[pa.Array]]:
+    """File rows (n_ids, doc_ids, n_tokens, data) of some documents with their ids between ``bounds``."""
+    ends = bounds[1:] + np.arange(1, len(bounds))
+    ids = np.insert(ids, bounds[1:], end_id)
+    first = 0
+    while first < len(docs):
+        start = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, start + ROW_IDS, "right")))
+        yield [
+            pa.array([ends[last - 1] - start], pa.int64()),
+            pa.array([docs.slice(first, last - first).to_pylist()], pa.list_(pa.int64())),
+            pa.array([np.diff(ends[first:last], prepend=start)], pa.list_(pa.int64())),
+            pa.array([encode_ids(ids[start : ends[last - 1]])], pa.binary()),
+        ]
+        first = last
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
