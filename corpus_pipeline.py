@@ -19,19 +19,16 @@ TOXIC = 0.5
 MOST_PASSES = 2.0
 
 
-# Number of a row within a stage, for documents whose ids repeat or are missing.
-ROW = "_row"
-
-
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, stored so that each read gives the same ones."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """Every row as ``doc``, with a ``number`` of its own since ids repeat or are missing; stored, so that each read gives the same ones."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model trained on all labels doesn't find toxic."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_texts(docs, model).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return toxicity.score_texts(rows, model).where(F.col("toxicity") < TOXIC).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,13 +37,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     Rows repeated under one id count as duplicates too. Texts without words are in no class and stay.
     """
     rows = numbered(docs)
-    classes = jaccard_join.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    linked = classes.where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
-    members = stored(linked.join(rows.select(ROW, "doc_id"), ROW), "class-members")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
-    kept = members.groupBy("class_id").agg(first[ROW].alias(ROW))
-    dropped = members.select(ROW).join(kept, ROW, "left_anti")
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    classes = jaccard_join.near_duplicates(rows.select(F.col("number").alias("doc_id"), "doc.text"))
+    linked = classes.where("n_links > 0").select(F.col("doc_id").alias("number"), "class_id")
+    members = stored(linked.join(rows.select("number", "doc.doc_id"), "number"), "class-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))
+    kept = members.groupBy("class_id").agg(first["number"].alias("number"))
+    dropped = members.select("number").join(kept, "number", "left_anti")
+    return rows.join(dropped, "number", "left_anti").select("doc.*")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,19 +52,22 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every row at least once, and those of small sources as often as the target mixture says."""
+    """Every row at least once, and those of small sources as often as the target mixture says.
+
+    The rows come in the mixture's order: block by block, each with the sources in their target
+    weights, and at random within a block.
+    """
     rows = numbered(docs)
-    texts = rows.select(F.col(ROW).alias("doc_id"), "source", "text")
+    texts = rows.select(F.col("number").alias("doc_id"), "doc.source", "doc.text")
     counted = token_files.token_counts(texts, queries.tokenizer_path(queries.TOKENIZER_FILE))
-    # The first pass holds every row, so only further ones need to be looked up.
-    more = mixing.mix_by_repetition(counted, MOST_PASSES).where("pass > 0").groupBy(F.col("doc_id").alias(ROW)).agg(F.count(F.lit(1)).alias("_more"))
-    copies = F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)).cast("int"))
-    return rows.join(more, ROW, "left").withColumn("_copy", F.explode(copies)).select(*docs.columns)
+    mixed = mixing.mix_by_repetition(counted, MOST_PASSES).select(F.col("doc_id").alias("number"), "block", "place")
+    copies = rows.join(mixed, "number").repartitionByRange("block", "place").sortWithinPartitions("block", "place")
+    return copies.select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the corpus, and the place of each document in them."""
-    files = token_files.write_token_files(docs, queries.tokenizer_path(queries.TOKENIZER_FILE), end_id=0)
+    """Token files of the corpus in the order of ``docs``, and the place of each document in them."""
+    files = token_files.write_token_files(docs, queries.tokenizer_path(queries.TOKENIZER_FILE), end_id=0, order=())
     return token_files.read_token_files(files)
 
 
