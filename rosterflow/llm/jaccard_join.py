@@ -4,7 +4,7 @@ Texts with equal shingle sets are one text from the start. Of every other set a
 minimum hashes is kept. The join then splits the sets recursively: each node of a random tree
 samples a few signature places, and sets that agree in a place go down the same branch. Small
 branches are compared by brute force. In a larger one every set is compared with the first, and
-only sets that aren't nearly the same as that one are split again, so a large group of near
+only sets that aren't much like that one are split again, so a large group of near
 copies costs little more than as many different texts. A similar pair survives a tree only with
 some probability, so several trees grow at once, as many as the target recall needs. Sets that
 the trees connect are finally compared exactly.
@@ -31,8 +31,9 @@ RECALL = 0.999
 PLACES = 64
 # Sets that a branch may hold to be compared by brute force.
 SMALL = 64
-# Equal signature places from which a set is nearly the same as its branch's first one.
-SAME = 54
+# Equal signature places from which a set of a large branch is only linked to the first one there.
+# Sets similar to it share enough with that one, or with the first set of another branch.
+SAME = 46
 # Splits after which a branch counts as one group of candidates: its sets agree almost everywhere.
 DEPTH = 6
 # Sets compared with each other at a time in the exact comparison.
