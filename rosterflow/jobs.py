@@ -415,13 +415,11 @@ def erase_member(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct members per client, kept current by applying the change log's deltas to a
-    stored gold state instead of recounting the member table."""
-    members, changes = _members(spark, tables_dir), _changes(spark, tables_dir)
+    """Distinct members per client, kept current by applying the change log to a stored
+    gold state instead of reading the member table again."""
     gold_dir = new_work_dir(spark, "gold")
-    versioned.write_version(maintenance.gold_state(members), gold_dir, 0)
-    state = maintenance.update_gold(spark, gold_dir, maintenance.gold_delta(members, changes))
-    return maintenance.gold_members(state)
+    maintenance.start_gold(_members(spark, tables_dir), gold_dir)
+    return maintenance.gold_members(maintenance.update_gold(spark, gold_dir, _changes(spark, tables_dir)))
 
 
 def member_counts_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@ aggregate kept current from the change log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.changelog import _touched, bucket_count, replay_touched
-from rosterflow.schemas import COMMIT_VERSION, MEMBER_COLUMNS, MEMBER_SCHEMA_DDL, CHANGE_TYPE
+from rosterflow.operators.changelog import COPIES, bucket_count, replay_touched
+from rosterflow.schemas import CHANGE_TYPE, COMMIT_VERSION, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_SCHEMA_DDL
 from rosterflow.plans import versioned
 
 PARTITION_COLUMNS = ["creation_date", "client_id"]
@@ -74,47 +74,63 @@ def zip_as_text(table: DataFrame) -> DataFrame:
 
 # --- incremental gold ------------------------------------------------------------------
 
-GOLD_DDL = "client_id string, member_id int, rows bigint"
+_IMAGE = ["image_a", "image_b"]
+GOLD_DDL = "client_id string, member_id int, image_a bigint, image_b bigint, rows bigint"
 
 
-def gold_state(members: DataFrame) -> DataFrame:
-    """Gold state: member-table rows per (client, member id). Its per-client count of ids
-    with rows is the gold metric."""
-    return members.groupBy("client_id", "member_id").agg(F.count(F.lit(1)).alias("rows"))
+def _with_image(rows: DataFrame) -> DataFrame:
+    """``rows`` with a 128-bit digest of their member columns, by which equal rows are found."""
+    values = [part for c in MEMBER_COLUMNS for part in (F.isnull(c), F.col(c))]
+    return rows.withColumns({name: F.xxhash64(F.lit(name), *values) for name in _IMAGE})
 
 
-def gold_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Change in rows per (client, member id) from applying ``changes`` to ``snapshot``.
+def gold_state(members: DataFrame, copies: Column | None = None) -> DataFrame:
+    """Gold state: how often each member row is there, known by its digest alone.
 
-    Only keys the log touches are read from the snapshot and replayed; everything else is
-    unchanged and never recounted.
+    ``copies`` is how often a row of ``members`` counts, by default once.
     """
-    log = changes.select(*MEMBER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION).distinct()
-    _, touched, n_keys = _touched(snapshot.select(*MEMBER_COLUMNS), log)
-    after = replay_touched(touched, log, bucket_count(n_keys)).select("client_id", "member_id", F.lit(1).alias("d"))
-    before = touched.select("client_id", "member_id", F.lit(-1).alias("d"))
-    return after.unionByName(before).groupBy("client_id", "member_id").agg(F.sum("d").cast("bigint").alias("rows"))
+    counted = F.sum(F.lit(1) if copies is None else copies).cast("bigint")
+    return _with_image(members).groupBy("client_id", "member_id", *_IMAGE).agg(counted.alias("rows"))
 
 
-def apply_gold_delta(state: DataFrame, delta: DataFrame) -> DataFrame:
-    merged = state.select("client_id", "member_id", "rows").unionByName(delta)
-    return merged.groupBy("client_id", "member_id").agg(F.sum("rows").cast("bigint").alias("rows")).where(F.col("rows") > 0)
+def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The gold state after ``changes``, from the state and the change log alone.
+
+    A change can only concern member rows that the log holds as images, so their values come
+    from there and the state tells how many of each exist. All other rows stay as they are.
+    """
+    log = changes.select(*MEMBER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION).distinct()
+    images = _with_image(log.select(*MEMBER_COLUMNS).distinct())
+    held = images.join(state.select(*_IMAGE, F.col("rows").alias(COPIES)), _IMAGE)
+    n_keys = log.select(*MEMBER_KEY).distinct().count()
+    after = replay_touched(held, log, bucket_count(n_keys))
+    others = state.join(images.select(*_IMAGE), _IMAGE, "left_anti")
+    return others.unionByName(gold_state(after, F.col(COPIES)))
 
 
 def gold_members(state: DataFrame) -> DataFrame:
     """Per client with rows, the number of distinct member ids."""
-    return (
-        state.where(F.col("rows") > 0)
-        .groupBy("client_id")
-        .agg(F.count_distinct("member_id").alias("members"))
-    )
+    return state.groupBy("client_id").agg(F.count_distinct("member_id").alias("members"))
 
 
-def update_gold(spark: SparkSession, gold_dir: str, delta: DataFrame) -> DataFrame:
-    """Apply a delta to the newest stored gold state and store the result as a new version."""
+def start_gold(members: DataFrame, gold_dir: str) -> None:
+    """Store the gold state of a member table to which no commit of the log was applied yet."""
+    versioned.write_version(gold_state(members), gold_dir, 0)
+
+
+def update_gold(spark: SparkSession, gold_dir: str, changes: DataFrame) -> DataFrame:
+    """Bring the stored gold state up to date with the change log; returns the new state.
+
+    Version ``n`` of the state holds all commits below ``n``. Only later commits are applied,
+    so running the update again changes nothing.
+    """
     versions = versioned.complete_versions(spark, gold_dir)
     if not versions:
-        raise ValueError(f"no gold state under {gold_dir}; build one with gold_state first")
+        raise ValueError(f"no gold state under {gold_dir}; store one with start_gold first")
     state = versioned.read_version(spark, gold_dir, versions[-1], GOLD_DDL)
-    path = versioned.write_version(apply_gold_delta(state, delta), gold_dir, versions[-1] + 1)
+    fresh = changes.where(F.col(COMMIT_VERSION) >= versions[-1])
+    last = fresh.agg(F.max(COMMIT_VERSION)).first()[0]
+    if last is None:
+        return state
+    path = versioned.write_version(apply_changes(state, fresh), gold_dir, last + 1)
     return spark.read.schema(GOLD_DDL).parquet(path)

@@ -10,7 +10,8 @@ import pytest
 
 from rosterflow import jobs
 from rosterflow.operators import changelog
-from rosterflow.schemas import MEMBER_COLUMNS
+from rosterflow.plans import maintenance
+from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA_DDL
 
 FIXED = ["dob", "gender", "file_name", "client_id"]
 
@@ -116,3 +117,27 @@ def test_one_post_image_serves_every_pre_image_of_its_key(spark):
     )
     got = Counter(tuple(r) for r in changelog.members_as_of(snap, log, 1).collect())
     assert got == Counter({post: 2})
+
+
+def test_gold_follows_the_log_without_the_member_table(spark, tmp_path):
+    # Made-up rows: a repeated member row that is updated, a deleted one and one that returns.
+    import datetime as dt
+
+    t, d = dt.datetime(2024, 1, 1), dt.date(2024, 1, 1)
+    a = (1, "A", None, d, "F", "1", "a@x", 1, "PLN1", "c_2024-01-01.csv", "c", d, t)
+    a2 = a[:5] + ("2",) + a[6:]
+    b = (2, "B", "B", d, "M", None, "b@x", 2, "PLN2", "c_2024-01-01.csv", "c", d, t)
+    log_ddl = f"{MEMBER_SCHEMA_DDL}, _change_type string, _commit_version bigint, _commit_timestamp timestamp"
+    first = [a + ("update_preimage", 0, t), a2 + ("update_postimage", 0, t), b + ("delete", 1, t)]
+    second = [a2 + ("delete", 2, t), b + ("insert", 3, t)]
+    gold = str(tmp_path / "gold")
+    maintenance.start_gold(spark.createDataFrame([a, a, b], MEMBER_SCHEMA_DDL), gold)
+
+    def members(rows):
+        state = maintenance.update_gold(spark, gold, spark.createDataFrame(rows, log_ddl))
+        return {r["client_id"]: r["members"] for r in maintenance.gold_members(state).collect()}, sum(r["rows"] for r in state.collect())
+
+    assert members(first) == ({"c": 1}, 2)
+    assert members(first + second) == ({"c": 1}, 1)
+    assert members(first + second) == ({"c": 1}, 1)
+    assert members([b + ("delete", 4, t)]) == ({}, 0)
