@@ -9,7 +9,8 @@ indexed as one suffix entry, sorted by the hash of its prefix.
 New batches are scanned in one merge with the existing levels of the index. An entry whose
 whole content came before is a repeat. Where only the prefix came before, the few windows
 around it are compared one by one. Levels of equal size are merged, so n batches leave about
-log n levels.
+log n levels. A whole table is added in batches that double the index, so all its scans
+together read less than twice the table.
 """
 
 from __future__ import annotations
@@ -102,29 +103,31 @@ class PassageIndex:
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
         self.texts: DataFrame | None = None
-        self.pending: DataFrame | None = None
+        self.pending: tuple[int, DataFrame] | None = None
         self.batches = 0
 
     def _settle(self) -> None:
         """Store the last batch as a level of its own, and merge levels of equal size."""
         if self.pending is None:
             return
-        rank, level = 0, self.pending
+        rank, level = self.pending
         while self.levels and self.levels[-1][0] == rank:
             level = level.union(self.levels.pop()[1])
             rank += 1
         self.levels.append((rank, stored(level.repartition("prefix").sortWithinPartitions("prefix"), "suffix-level")))
         self.pending = None
+        release_shuffles(level.sparkSession)
 
-    def add(self, documents: DataFrame) -> DataFrame:
+    def add(self, documents: DataFrame, rank: int = 0) -> DataFrame:
         """Index a batch and return its repeated stretches: doc_id, start, end (bytes, end exclusive).
 
         Earlier batches come before later ones, and within a batch smaller doc_ids first.
-        doc_ids must be unique over all batches; the stretches may overlap.
+        doc_ids must be unique over all batches; the stretches may overlap. A batch of ``rank`` r
+        is about 2^r times as large as the smallest ones, and becomes a level of that size.
         """
         self._settle()
         new = suffix_entries(documents).withColumn("batch", F.lit(self.batches))
-        self.pending, self.batches = new, self.batches + 1
+        self.pending, self.batches = (rank, new), self.batches + 1
         texts = _texts(documents).withColumn("batch", F.lit(self.batches - 1))
         self.texts = texts if self.texts is None else self.texts.union(texts)
         everything = new
@@ -136,7 +139,10 @@ class PassageIndex:
             F.lag("content").over(alike).alias("before"),
             F.min("content").over(Window.partitionBy("prefix")).alias("least"),
             F.max("content").over(Window.partitionBy("prefix")).alias("most"),
+            F.max("batch").over(Window.partitionBy("prefix")).alias("latest"),
         )
+        # What earlier batches share among themselves was found when they were added.
+        merged = merged.where(F.col("latest") == self.batches - 1)
         repeat = F.coalesce(F.col("before") == F.col("content"), F.lit(False))
         found = stored(
             merged.where(repeat | (F.col("least") != F.col("most"))).select("batch", "doc_id", "first", "last", repeat.alias("repeat")),
@@ -215,8 +221,15 @@ def _without(raw: np.ndarray, spans: pa.ListScalar) -> tuple[int, int, int, byte
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """All documents without the passages of ``LENGTH`` or more bytes that start earlier.
 
-    The whole table is one batch; see ``remove_stretches`` for the columns and
-    ``PassageIndex`` for later batches. Matches never cross documents. Null texts are empty;
-    shorter texts stay whole. Rows without a doc_id are neither searched nor cut.
+    The table is added to a new ``PassageIndex`` in three ranges of doc_id: two quarters, which
+    merge into one level, and the other half. See ``remove_stretches`` for the columns. Matches
+    never cross documents. Null texts are empty; shorter texts stay whole. Rows without a
+    doc_id are neither searched nor cut.
     """
-    return remove_stretches(documents, PassageIndex().add(documents))
+    rows, key = _texts(documents), F.col("doc_id")
+    quarter, half = rows.agg(F.percentile_approx("doc_id", [0.25, 0.5])).first()[0] or (0, 0)
+    index = PassageIndex()
+    found = index.add(rows.where(key <= quarter))
+    found = found.union(index.add(rows.where((key > quarter) & (key <= half))))
+    found = found.union(index.add(rows.where(key > half), rank=1))
+    return remove_stretches(documents, found)
