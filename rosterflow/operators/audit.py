@@ -18,8 +18,11 @@ def audit_counts(raw: DataFrame, run_time: dt.datetime, run_id: str) -> DataFram
     kept), ``duplicate_count`` the collapsed exact repeats, and ``invalid_count`` is
     ``total_rows - valid_count`` (so it includes the collapsed repeats).
     """
-    split = split_feed(raw, run_time)
-    tagged = split.tagged
+    return count_files(split_feed(raw, run_time).tagged, run_time, run_id)
+
+
+def count_files(tagged: DataFrame, run_time: dt.datetime, run_id: str) -> DataFrame:
+    """The audit rows of records that already carry their ``quarantine_reason``; see ``audit_counts``."""
     is_valid = F.size("quarantine_reason") == 0
     # One aggregation over (file, row values) gives each distinct row's multiplicity; a
     # second, tiny one per file then sums them. No window, no join back to the feed.

@@ -135,7 +135,7 @@ def _match_target(target: DataFrame, collapsed: DataFrame, spec: UpsertSpec = ME
     return joined.withColumn("_newer", newer)
 
 
-def _apply(joined: DataFrame, columns: list[str], spec: UpsertSpec = MEMBERS) -> list[Column]:
+def _apply(columns: list[str], spec: UpsertSpec = MEMBERS) -> list[Column]:
     out = []
     for c in columns:
         if c in spec.updatable:
@@ -161,27 +161,51 @@ def updated_rows(target: DataFrame, collapsed: DataFrame, spec: UpsertSpec = MEM
     return _match_target(target, collapsed, spec).where("_newer")
 
 
-def scd1_upsert(
+def merge(
     target: DataFrame,
     source: DataFrame,
     order: list[str] | None = None,
     extra_fixed: list[str] | None = None,
     spec: UpsertSpec = MEMBERS,
 ) -> DataFrame:
-    """The table after merging ``source`` rows into ``target`` (the member table by default).
+    """The table after merging ``source`` rows into ``target``, telling what happened to each row.
 
-    ``order``: file application order (see ``collapse_source``). ``extra_fixed``: further
-    columns both sides carry, set on insert and never updated.
+    ``_change`` is ``insert``, ``update`` or NULL, and ``_before`` an updated row's former
+    values. A job that stores these columns can read its changes back with ``changes_in``
+    instead of matching again. ``order``: file application order (see ``collapse_source``).
+    ``extra_fixed``: further columns both sides carry, set on insert and never updated.
     """
     extra_fixed = extra_fixed or []
     columns = list(spec.columns) + extra_fixed
     order = list(order or spec.order)
     target = target.select(*columns)
-    src_cols = list(dict.fromkeys(columns + order))
-    collapsed = collapse_once(source.select(*src_cols), order, extra_fixed, spec)
-    joined = _match_target(target, collapsed, spec)
-    updated = joined.select(*_apply(joined, columns, spec))
-    return updated.unionByName(inserted_rows(target, collapsed, columns, spec))
+    collapsed = collapse_once(source.select(*dict.fromkeys(columns + order)), order, extra_fixed, spec)
+    matched = _match_target(target, collapsed, spec).select(
+        *_apply(columns, spec),
+        F.when(F.col("_newer"), F.lit("update")).alias("_change"),
+        F.when(F.col("_newer"), F.struct(*columns)).alias("_before"),
+    )
+    inserted = inserted_rows(target, collapsed, columns, spec).withColumn("_change", F.lit("insert"))
+    return matched.unionByName(inserted, allowMissingColumns=True)
+
+
+def changes_in(merged: DataFrame, columns: list[str]) -> DataFrame:
+    """The row-level changes that a result of ``merge`` tells of, as ``change_feed`` returns them."""
+    after = F.struct(*columns, F.when(F.col("_change") == "insert", "insert").otherwise("update_postimage").alias("_change_type"))
+    before = F.struct(*[F.col(f"_before.{c}") for c in columns], F.lit("update_preimage").alias("_change_type"))
+    images = F.when(F.col("_change") == "insert", F.array(after)).otherwise(F.array(before, after))
+    return merged.where("_change is not null").select(F.inline(images))
+
+
+def scd1_upsert(
+    target: DataFrame,
+    source: DataFrame,
+    order: list[str] | None = None,
+    extra_fixed: list[str] | None = None,
+    spec: UpsertSpec = MEMBERS,
+) -> DataFrame:
+    """The table after merging ``source`` rows into ``target`` (the member table by default); see ``merge``."""
+    return merge(target, source, order, extra_fixed, spec).select(*spec.columns, *(extra_fixed or []))
 
 
 def change_feed(
@@ -189,16 +213,7 @@ def change_feed(
 ) -> DataFrame:
     """Row-level changes ``scd1_upsert`` makes: an ``insert`` row per inserted key, and an
     ``update_preimage`` / ``update_postimage`` pair per target row it updates."""
-    columns = list(spec.columns)
-    order = list(order or spec.order)
-    target = target.select(*columns)
-    collapsed = collapse_once(source.select(*dict.fromkeys(columns + order)), order, spec=spec)
-    joined = _match_target(target, collapsed, spec).where(F.col("_newer"))
-    pre = F.struct(*[F.col(c) for c in columns], F.lit("update_preimage").alias("_change_type"))
-    post = F.struct(*_apply(joined, columns, spec), F.lit("update_postimage").alias("_change_type"))
-    updates = joined.select(F.inline(F.array(pre, post)))
-    inserts = inserted_rows(target, collapsed, columns, spec).withColumn("_change_type", F.lit("insert"))
-    return updates.unionByName(inserts)
+    return changes_in(merge(target, source, order, spec=spec), list(spec.columns))
 
 
 def match_counts(keys: DataFrame, target: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 State under ``state_dir``:
 
-* ``members/v=<batch>``: the member table after the batch (a full snapshot);
+* ``members/v=<batch>``: the member table after the batch (a full snapshot), with what the
+  batch did to each row;
 * ``quarantine/v=<batch>``, ``audit/v=<batch>``, ``stats/v=<batch>``, ``alerts/v=<batch>``:
   the batch's appended rows;
 * ``changes/v=<batch>``: the member table's change feed for the batch (inserts and
@@ -23,11 +24,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import attach_lookup
-from rosterflow.operators.reports import error_rate_expr
-from rosterflow.operators.monitoring import DEFAULT_MAX_INVALID_PCT
-from rosterflow.operators.quality import FEED_FIELDS, VALID_COLUMNS, tag_with_time, valid_rows_by_file
-from rosterflow.operators.upsert import change_feed, scd1_upsert
+from rosterflow.operators.audit import count_files
+from rosterflow.operators.monitoring import DEFAULT_MAX_INVALID_PCT, quality_alerts
+from rosterflow.operators.quality import FEED_FIELDS, tag_with_time, valid_rows_by_file
+from rosterflow.operators.upsert import changes_in, merge
 from rosterflow.plans import versioned
 from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA_DDL
 from rosterflow.sources.landing import TEXT_OPTIONS, parse_records
@@ -58,31 +58,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, root: str | None = Non
     return parse_records(reader.text(landing_dir), root)
 
 
-def file_audit(tagged: DataFrame, run_time: dt.datetime, run_id: str) -> DataFrame:
-    """Per file of a tagged batch: received, distinct valid, quarantined, duplicates."""
-    is_valid = F.size("quarantine_reason") == 0
-    per_row = tagged.groupBy("file_path", "file_name", "client_id", *[c for c in VALID_COLUMNS if c not in ("file_name", "client_id")], is_valid.alias("ok")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_file = per_row.groupBy("file_path", "file_name", "client_id").agg(
-        F.sum("n").alias("total_rows"),
-        F.count_if("ok").alias("valid_count"),
-        F.coalesce(F.sum(F.when(~F.col("ok"), F.col("n"))), F.lit(0)).alias("quarantined_count"),
-    )
-    return per_file.select(
-        "client_id",
-        "file_name",
-        "file_path",
-        F.col("total_rows").cast("bigint").alias("total_rows"),
-        F.col("valid_count").cast("bigint").alias("valid_count"),
-        (F.col("total_rows") - F.col("valid_count")).cast("bigint").alias("invalid_count"),
-        F.col("quarantined_count").cast("bigint").alias("quarantined_count"),
-        (F.col("total_rows") - F.col("valid_count") - F.col("quarantined_count")).cast("bigint").alias("duplicate_count"),
-        F.lit(run_time).cast("timestamp").alias("ingestion_time"),
-        F.lit(run_id).alias("run_id"),
-    )
-
-
 class StreamIngest:
     """The per-batch work of the streaming ingest (the ``foreachBatch`` callback)."""
 
@@ -119,21 +94,20 @@ class StreamIngest:
             valid = valid_rows_by_file(tagged, ["file_path", "arrival_time"])
             before = self.members_before(spark, batch_id)
             order = ["arrival_time", "file_path"]
-            merged = scd1_upsert(before, valid, order=order)
-            changes = change_feed(before, valid, order=order).select(
+            audit = count_files(tagged, self.run_time, self.run_id)
+            versioned.write_version(quarantine, self._dir("quarantine"), batch_id)
+            # Matched once: the stored rows tell what changed.
+            merged = spark.read.parquet(versioned.write_version(merge(before, valid, order), self._dir("members"), batch_id))
+            changes = changes_in(merged, MEMBER_COLUMNS).select(
                 "*",
                 F.lit(batch_id + 1).cast("bigint").alias("_commit_version"),
                 F.lit(self.run_time).cast("timestamp").alias("_commit_timestamp"),
             )
-            audit = file_audit(tagged, self.run_time, self.run_id)
-            versioned.write_version(quarantine, self._dir("quarantine"), batch_id)
             versioned.write_version(changes, self._dir("changes"), batch_id)
-            versioned.write_version(merged, self._dir("members"), batch_id)
             versioned.write_version(client_stats(audit), self._dir("stats"), batch_id)
             if self.registry is not None:
-                versioned.write_version(
-                    quality_alerts_for(audit, self.registry, self.default_pct), self._dir("alerts"), batch_id
-                )
+                alerts = quality_alerts(audit, self.registry, self.default_pct).drop("ingestion_time")
+                versioned.write_version(alerts, self._dir("alerts"), batch_id)
             versioned.write_version(audit, self._dir("audit"), batch_id)
         finally:
             tagged.unpersist()
@@ -172,18 +146,6 @@ def client_stats(audit: DataFrame) -> DataFrame:
     )
 
 
-def quality_alerts_for(audit: DataFrame, registry: DataFrame, default_pct: float) -> DataFrame:
-    """Files of a batch whose invalid share is strictly above their client's threshold."""
-    thresholds = registry.select(
-        "client_id", F.coalesce(F.col("max_invalid_pct"), F.lit(default_pct)).cast("double").alias("threshold")
-    )
-    rows = attach_lookup(audit.where(F.col("total_rows") > 0), thresholds, ["client_id"])
-    rows = rows.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(default_pct)))
-    rate = F.lit(100.0) * F.col("invalid_count") / F.col("total_rows")
-    rounded = error_rate_expr().cast("double")
-    return rows.where(rate > F.col("threshold")).select("client_id", "file_name", rounded.alias("error_rate"), "threshold")
-
-
 def run_ingest(
     spark: SparkSession,
     landing_dir: str,
