@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import struct
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from rosterflow.llm import decontaminate, host_reputation, queries, secret_scan, toxicity
+from rosterflow.llm import decontaminate, host_reputation, mixing, queries, secret_scan, sharding, toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -80,3 +85,48 @@ def test_the_string_kernel_sums_all_shared_subsequences():
     for a, b, got in zip(*letters, toxicity._kernel(*letters)):
         spans = [(i[-1] - i[0] + 1) + (j[-1] - j[0] + 1) for i in places for j in places if (a[list(i)] == b[list(j)]).all()]
         assert got == pytest.approx(sum(toxicity.DECAY**n for n in spans), rel=1e-4)
+
+
+def test_every_key_goes_to_the_shard_with_the_best_draw(spark):
+    weights = [1.0, 0.5, 3.0, 0.0, 1.0]
+
+    def draw(key, shard):
+        # Spark hashes one value after the other, each with the hash before it as seed.
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+        bits = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 11
+        return math.log((bits + 0.5) / 2**53) / weights[shard], shard
+
+    rows = spark.range(-500, 1500).select("id", sharding.rendezvous_shard(F.col("id"), weights).alias("shard")).collect()
+    for r in rows:
+        assert r.shard == max(draw(r.id, s) for s in range(5) if weights[s])[1]
+
+
+def test_a_mixture_takes_as_many_passes_as_its_exponent_says(spark):
+    pick = random.Random(8)
+    # Sources of very different sizes, one of them without a name and one without tokens.
+    sizes = {"web": 900, "books": 150, None: 40, "code": 12, "blank": 5}
+    rows = [(source, 0 if source == "blank" else pick.randint(1, 30)) for source, n in sizes.items() for _ in range(n)]
+    documents = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, tokens long")
+    found = mixing.mix_by_repetition(documents, 3.0).collect()
+
+    total = defaultdict(int)
+    for source, tokens in rows:
+        total[source] += tokens
+    largest, smallest = max(total.values()), min(t for t in total.values() if t)
+    exponent = 1 - math.log(3.0) / math.log(largest / smallest)
+    taken = defaultdict(list)
+    for r in found:
+        assert (r.source, r.tokens) == rows[r.doc_id]
+        taken[r.source, r["pass"]].append(r.doc_id)
+    for source, tokens in total.items():
+        passes = (largest / tokens) ** (1 - exponent) if tokens else 1.0
+        whole = math.floor(passes + 1e-6)
+        for k in range(whole):
+            assert sorted(taken.pop((source, k))) == [i for i, row in enumerate(rows) if row[0] == source]
+        rest = (passes - whole) * tokens
+        if rest > 1e-3:
+            # The partial pass stops with the document that fills it.
+            part = taken.pop((source, whole))
+            used = [rows[i][1] for i in part]
+            assert len(set(part)) == len(part) and sum(used) >= rest - 1e-3 > sum(used) - max(used) - 1e-2
+    assert not taken
