@@ -2,9 +2,8 @@
 
 Keys link through a shared attribute: the same trimmed, lower-cased e-mail, or the same
 (birth date, phone). The graph is kept bipartite (key - attribute), so a popular attribute
-is one node with many edges and no pairs are ever generated. Connected components come
-from iterated minimum-label propagation over DataFrames, with lineage cut every round by
-a reliable checkpoint.
+is one node with many edges and no pairs are ever generated. The number of rounds that
+finding the connected components takes grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.components import connected_components
 from rosterflow.schemas import MEMBER_KEY
-from rosterflow.session import checkpoint_root
+from rosterflow.session import checkpoint_root, stored
+
 
 def key_attribute_edges(valid: DataFrame) -> DataFrame:
     """Distinct (key, attribute) edges."""
@@ -30,35 +31,21 @@ def key_attribute_edges(valid: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes``: one ``node`` column (any orderable type). ``edges``: ``node``, ``attr``.
-    Each round: an attribute takes the minimum label of its nodes, then a node takes the
-    minimum of its own label and its attributes' labels. Labels only decrease, so this
-    stops (when no label changes) after at most as many rounds as the longest shortest path.
+    ``nodes``: one ``node`` column of longs. ``edges``: ``node``, ``attr``. Every node is linked
+    with the smallest one of each of its attributes, so there are never more links than edges.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    while True:
-        attr_label = edges.join(labels, ["node"]).groupBy("attr").agg(F.min("label").alias("alabel"))
-        proposed = edges.join(attr_label, ["attr"]).groupBy("node").agg(F.min("alabel").alias("plabel"))
-        new = labels.join(proposed, ["node"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("plabel") < F.col("label"), F.lit(False))).alias("changed"),
-        ).checkpoint()
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            return labels
+    edges = stored(edges, "edges")
+    least = edges.groupBy("attr").agg(F.min("node").alias("b"))
+    roots = connected_components(edges.join(least, ["attr"]).select(F.col("node").alias("a"), "b"))
+    return nodes.join(roots, ["node"], "left").select("node", F.coalesce("root", "node").alias("label"))
 
 
 def member_identity_clusters(valid: DataFrame) -> DataFrame:
     """Per distinct key: its cluster id (smallest non-NULL member id in the component) and size.
 
     Keys get compact ``long`` node ids once (materialized by a checkpoint, so they are
-    stable under recomputation); every propagation round then joins and takes minimums
-    over longs, which Spark hash-aggregates.
+    stable under recomputation); every round then joins and takes minimums over longs, which
+    Spark hash-aggregates.
     """
     spark = valid.sparkSession
     checkpoint_root(spark)
@@ -70,7 +57,7 @@ def member_identity_clusters(valid: DataFrame) -> DataFrame:
         ids = keys.select(*[F.col(k).alias(f"k_{k}") for k in MEMBER_KEY], F.col("node"))
         cond = [pairs[k].eqNullSafe(ids[f"k_{k}"]) for k in MEMBER_KEY]
         edges = pairs.join(ids, cond).select("node", "attr")
-        labels = connected_labels(keys.select("node"), edges)
+        labels = stored(connected_labels(keys.select("node"), edges), "labels")
     finally:
         base.unpersist()
     clusters = (

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rosterflow import jobs, reference_sql
+from rosterflow.operators import identity
 from tests.compare import duck
 
 FOLDERS = ["sf0.001", "odd"]
@@ -59,6 +60,14 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     assert got == want
 
 
+def test_long_chains_and_single_nodes_get_their_smallest_node(spark):
+    # Nodes 0 to 199 share an attribute with the next one; 200 has one of its own and 201 none.
+    edges = [(n, f"a{k}") for k in range(199) for n in (k, k + 1)] + [(200, "own")]
+    nodes = spark.range(202).withColumnRenamed("id", "node")
+    labels = identity.connected_labels(nodes, spark.createDataFrame(edges, "node long, attr string")).collect()
+    assert {r.node: r.label for r in labels} == dict.fromkeys(range(200), 0) | {200: 200, 201: 201}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_members_per_client_within_5_percent(spark, data_root, folder):
     d = os.path.join(data_root, folder)
