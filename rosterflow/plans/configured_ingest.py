@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import client_id_of
 from rosterflow.operators.audit import count_files
-from rosterflow.operators.quality import split_feed
+from rosterflow.operators.quality import FeedSplit, split_feed
 from rosterflow.operators.upsert import scd1_upsert
 from rosterflow.plans import versioned
 from rosterflow.plans.batch_ingest import BatchIngestResult, new_files
@@ -54,7 +54,9 @@ def configured_ingest(
     if records is None:
         return nothing
 
-    split = split_feed(stored(records, "client-records"), run_time)
+    # Validated once; the quarantine, the members and the counts read the stored result.
+    tagged = stored(split_feed(records, run_time).tagged, "client-records")
+    split = FeedSplit(tagged, tagged)
     counts = count_files(split.tagged, run_time, run_id).select("file_path", "total_rows", "valid_count", "invalid_count")
     audited = fresh.join(counts, "file_path", "left").select(
         client_id_of("file_name").alias("client_id"),

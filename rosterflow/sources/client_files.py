@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import attach_lookup
 from rosterflow.schemas import FEED_FIELDS
+from rosterflow.session import stored
 from rosterflow.sources.fs import path_exists
 from rosterflow.sources.landing import CSV_OPTIONS, file_manifest, plain_path
 
@@ -26,6 +27,11 @@ def folder_of(path: Column) -> Column:
     return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
+def _source(uri: Column) -> Column:
+    """A file's URI in one form: Spark lists local files as ``file:///`` but calls them ``file:/`` in their rows."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+
+
 def with_shape(files: DataFrame, settings: DataFrame, root: str | None = None) -> DataFrame:
     """``files`` (with file_path) that lie in a client's folder, with the shape that its settings name."""
     folder = F.regexp_replace(plain_path(F.col("folder"), root, encoded=False), r"/+\z", "")
@@ -55,10 +61,14 @@ def read_client_files(spark: SparkSession, files: DataFrame, settings: DataFrame
     for (delimiter, has_header), paths in uris.items():
         options = {**CSV_OPTIONS, "sep": delimiter, "header": has_header, "multiLine": True, "lineSep": "\n"}
         part = spark.read.schema(", ".join(f"{n} string" for n in names)).options(**options).csv(paths)
-        part = part.select(F.array(*names).alias("values"), plain_path(F.col("_metadata.file_path"), root).alias("file_path"))
+        part = part.select(F.array(*names).alias("values"), _source(F.col("_metadata.file_path")).alias("source"))
         lines = part if lines is None else lines.union(part)
     if lines is None:
         return None
-    place = lambda column: (F.array_position("fields", F.lit(column)) - 1).cast("int")
-    held = [F.nullif(F.get("values", place(c)), F.lit("")).alias(c) for c in FEED_FIELDS]
-    return with_shape(lines, settings, root).select(*held, "file_path")
+    # Paths and shapes are worked out once per file, not for each of its rows.
+    sources = spark.createDataFrame([(source,) for source in lines.inputFiles()], "source string")
+    sources = with_shape(sources.withColumn("file_path", plain_path(F.col("source"), root)), settings, root)
+    places = F.array(*[(F.array_position("fields", F.lit(c)) - 1).cast("int") for c in FEED_FIELDS])
+    sources = stored(sources.select(_source(F.col("source")).alias("source"), "file_path", places.alias("places")), "client-sources")
+    held = [F.nullif(F.get("values", F.get("places", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(FEED_FIELDS)]
+    return attach_lookup(lines, sources, ["source"], how="inner").select(*held, "file_path")

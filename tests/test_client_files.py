@@ -73,3 +73,12 @@ def test_ingest_follows_settings_and_repeats_nothing(spark, tmp_path):
     assert versioned.complete_versions(spark, f"{state}/ledger") == [1, 2]
     held = versioned.read_version(spark, f"{state}/quarantine", 1).collect()
     assert [(r.member_id, len(r.quarantine_reason)) for r in held] == [(2, 1)]
+
+
+def test_paths_are_worked_out_per_file_and_not_per_record(spark, tmp_path):
+    write_client(tmp_path / "north", "north_2025-01-01.csv", [member(1), member(2)], ";", False, FEED_FIELDS)
+    table = spark.createDataFrame([("north", str(tmp_path / "north"), ";", False, FEED_FIELDS)], SETTINGS_DDL)
+    records = read_client_files(spark, client_manifest(spark, table), table)
+    assert records.count() == 2
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "url_decode" not in plan.lower() and "UrlCodec" not in plan
