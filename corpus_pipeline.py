@@ -27,8 +27,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model trained on all labels doesn't find toxic."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    return toxicity.score_texts(rows, model).where(F.col("toxicity") < TOXIC).select("doc.*")
+    # The text goes to Python once, beside the other columns.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+    kept = toxicity.score_texts(rows, model).where(F.col("toxicity") < TOXIC)
+    return kept.select(*[c if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,13 +1,30 @@
-"""Reading sorted Arrow batches group by group."""
+"""What tasks on Arrow batches share: reading sorted batches group by group, and memory kept between tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 
+_kept: dict[tuple[Callable[[str], Any], str], Any] = {}
+
+
+def kept(make: Callable[[str], Any], name: str) -> Any:
+    """``make(name)``, kept in this Python process for later tasks.
+
+    Spark's Python workers outlive a job. Only the latest object is kept, so one job's memory is
+    free again when the next one needs its own.
+    """
+    if (make, name) not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[make, name] = make(name)
+    return _kept[make, name]
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables that end where a group ends, with the n + 1 bounds of their groups.
 

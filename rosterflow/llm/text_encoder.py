@@ -9,7 +9,6 @@ so the ids equal those of whole texts.
 from __future__ import annotations
 
 import string
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rosterflow.llm import words as W
+from rosterflow.llm.batches import kept
 
 # Distinct pieces encoded at a time.
 _ROW = 4096
@@ -153,7 +153,6 @@ class TextEncoder:
         return np.concatenate(counts)
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
     """The task's encoder for ``path``, kept for later batches."""
-    return TextEncoder(path)
+    return kept(TextEncoder, path)

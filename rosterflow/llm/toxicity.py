@@ -14,13 +14,14 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.batches import kept
+
 # Length of the shared subsequences, and what each character they span costs.
 SUBSEQUENCE = 4
 DECAY = 0.8
@@ -262,9 +263,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows], tuple(totals))
 
 
-@lru_cache(maxsize=1)
-def _remembered(model: str) -> dict[str, float]:
-    """Margins of the words that this Python process has met; later tasks go on with them."""
+def _no_margins(model: str) -> dict[str, float]:
+    """Where a Python process remembers the margins of the words it has met; later tasks go on with them."""
     return {}
 
 
@@ -277,7 +277,7 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     at, name = documents.columns.index("text"), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _remembered(name)
+        known = kept(_no_margins, name)
         for batch in batches:
             for first in range(0, len(batch), 512):
                 some = batch.slice(first, 512)
