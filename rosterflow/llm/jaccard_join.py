@@ -1,13 +1,15 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles, with a chosen-path join.
 
 Texts with equal shingle sets are one text from the start. Of every other set a signature of
-minimum hashes is kept. The join then splits the sets recursively: each node of a random tree
-samples a few signature places, and sets that agree in a place go down the same branch. Small
-branches are compared by brute force. In a larger one every set is compared with the first, and
-only sets that aren't much like that one are split again, so a large group of near
-copies costs little more than as many different texts. A similar pair survives a tree only with
-some probability, so several trees grow at once, as many as the target recall needs. Sets that
-the trees connect are finally compared exactly.
+minimum hashes is kept, and sets that agree in one of its places can meet in a branch. Similar sets
+agree in many places, so each set only visits the branches of its rarest values: enough of them that
+no similar pair fits into the places left out. What many texts share, like a common passage,
+then brings nobody together. Small branches are compared by brute force. A larger one is mostly a group
+of near copies; it becomes one group of candidates as a whole. If few of its sets are similar,
+they are split recursively: each node of a random tree samples a few places, and sets that agree
+in a place go down the same branch. A similar pair survives a tree only with some
+probability, so several trees grow at once, as many as the target recall needs. Sets that end up
+connected are finally compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm import words as W
@@ -31,9 +33,11 @@ RECALL = 0.999
 PLACES = 64
 # Sets that a branch may hold to be compared by brute force.
 SMALL = 64
-# Equal signature places from which a set of a large branch is only linked to the first one there.
-# Sets similar to it share enough with that one, or with the first set of another branch.
-SAME = 46
+# Places of a signature that the search for rare values looks at.
+SEARCHED = 32
+# Share of similar pairs from which a large branch is one group of candidates. To compare all of
+# its pairs exactly is then at most four times the work of comparing the similar ones.
+DENSE = 0.25
 # Splits after which a branch counts as one group of candidates: its sets agree almost everywhere.
 DEPTH = 6
 # Sets compared with each other at a time in the exact comparison.
@@ -102,6 +106,16 @@ def signatures(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, set_a long, set_b long, places array<int>")
 
 
+def places_in_common(recall: float, similarity: float, places: int) -> int:
+    """Equal places, out of ``places``, that a pair of the given similarity has at least, with probability ``recall``."""
+    missed = 0.0
+    for equal in range(places):
+        missed += math.comb(places, equal) * similarity**equal * (1 - similarity) ** (places - equal)
+        if missed > 1 - recall:
+            return equal
+    return places
+
+
 def trees_for(recall: float, similarity: float, depth: int) -> int:
     """Trees that together keep a pair of the given similarity with probability ``recall``.
 
@@ -123,23 +137,45 @@ def _branches(node: Column, places: Column, similarity: float) -> Column:
     return F.transform(sampled, lambda i: F.xxhash64(node, i, F.get(places, i)))
 
 
+def _sized(nodes: DataFrame) -> DataFrame:
+    """``nodes`` (id, branch) with the size and the smallest id of their branch; sets alone in one are left out."""
+    nodes = stored(nodes.select("id", "branch"), "branches")
+    sizes = nodes.groupBy("branch").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least")).where("size > 1")
+    return stored(nodes.join(sizes, "branch"), "branches")
+
+
+def _rarest(nodes: DataFrame, common: int) -> DataFrame:
+    """Of each set's sized ``nodes`` the rarest, so many that sets with ``common`` branches in common still share one."""
+    own = Window.partitionBy("id")
+    ranked = nodes.select(
+        "id",
+        "branch",
+        F.row_number().over(own.orderBy("size", "branch")).alias("rank"),
+        F.count(F.lit(1)).over(own).alias("held"),
+    )
+    return ranked.where(F.col("rank") <= F.col("held") - common + 1)
+
+
+def _equal_pairs(table: pa.Table, bounds: np.ndarray, least_equal: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (left, right) of the same group, between ``bounds``, whose signatures have ``least_equal`` equal places."""
+    places = table["places"].chunk(0).flatten().to_numpy().reshape(-1, PLACES)
+    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, int(np.diff(bounds).max())):
+        at = np.flatnonzero(group[step:] == group[:-step])
+        at = at[(places[at] == places[at + step]).sum(axis=1) >= least_equal]
+        left.append(at)
+        right.append(at + step)
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _compare_branches(branches: DataFrame, least_equal: int) -> DataFrame:
     """Links (a, b) that connect the sets of each branch with at least ``least_equal`` equal places."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "branch"):
             ids = table["id"].to_numpy()
-            places = table["places"].chunk(0).flatten().to_numpy().reshape(-1, PLACES)
-            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            left, right = [], []
-            for step in range(1, int(np.diff(bounds).max())):
-                at = np.flatnonzero(group[step:] == group[:-step])
-                at = at[(places[at] == places[at + step]).sum(axis=1) >= least_equal]
-                left.append(at)
-                right.append(at + step)
-            if not left:
-                continue
-            root = smallest_linked(ids, np.concatenate(left), np.concatenate(right))
+            root = smallest_linked(ids, *_equal_pairs(table, bounds, least_equal))
             moved = np.flatnonzero(root != ids)
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(root[moved])], names=["a", "b"])
 
@@ -147,6 +183,35 @@ def _compare_branches(branches: DataFrame, least_equal: int) -> DataFrame:
     return dealt.mapInArrow(compare, "a long, b long")
 
 
+def _dense_branches(large: DataFrame, sets: DataFrame, least_equal: int) -> DataFrame:
+    """The branches in which enough pairs have ``least_equal`` equal places, judged by some ``SMALL`` sets of each."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "branch"):
+            sizes = np.diff(bounds)
+            left, _ = _equal_pairs(table, bounds, least_equal)
+            similar = np.bincount(np.searchsorted(bounds, left, "right") - 1, minlength=len(sizes))
+            dense = (sizes > 1) & (similar >= DENSE * sizes * (sizes - 1) / 2)
+            yield pa.RecordBatch.from_arrays([pa.array(table["branch"].to_numpy()[bounds[:-1][dense]])], names=["branch"])
+
+    some = large.where(F.pmod(F.xxhash64("branch", "id"), F.ceil(F.col("size") / SMALL)) == 0)
+    dealt = some.select("branch", "id").join(sets, "id").repartition("branch").sortWithinPartitions("branch")
+    return dealt.mapInArrow(judge, "branch long")
+
+
+def _settle(nodes: DataFrame, sets: DataFrame, least_equal: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Links within the branches of sized ``nodes``, and the nodes of large branches with few similar sets, if any."""
+    small = nodes.where(F.col("size") <= SMALL).select("branch", "id").join(sets, "id")
+    links = [_compare_branches(small, least_equal)]
+    large = nodes.where(F.col("size") > SMALL)
+    if large.isEmpty():
+        return links, None
+    dense = stored(_dense_branches(large, sets, least_equal), "dense-branches")
+    links.append(large.join(dense, "branch", "left_semi").select(F.col("id").alias("a"), F.col("least").alias("b")))
+    loose = large.join(dense, "branch", "left_anti")
+    return links, None if loose.isEmpty() else loose
+
+
 def smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each place in ``ids``, the smallest id that links between places lead to."""
     root = ids.copy()
@@ -162,31 +227,27 @@ def smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links (a, b) between ``sets`` (id, places) that connect all similar pairs, and few others."""
-    trees = F.array(*[F.lit(t).cast("long") for t in range(trees_for(recall, similarity, DEPTH))])
-    nodes = sets.select("id", F.explode(F.flatten(F.transform(trees, lambda t: _branches(t, F.col("places"), similarity)))).alias("branch"))
+    # The search for rare values and the trees may each miss half of what the recall allows.
+    recall = (1 + recall) / 2
+    trees = trees_for(recall, similarity, DEPTH)
     # Four deviations of the share of equal places below the wanted similarity.
     least_equal = math.floor(PLACES * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)))
-    links = []
-    for depth in range(1, DEPTH + 1):
-        nodes = stored(nodes, "branches")
-        sizes = nodes.groupBy("branch").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least")).where("size > 1")
-        nodes = stored(nodes.join(sizes, "branch"), "branches")
-        small = nodes.where(F.col("size") <= SMALL).select("branch", "id").join(sets, "id")
-        links.append(_compare_branches(small, least_equal))
-        large = nodes.where(F.col("size") > SMALL)
-        if large.isEmpty():
-            break
-        if depth == DEPTH:
-            links.append(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
-            break
-        # Whatever is similar to a set that leaves here is similar enough to the first one, which stays.
-        firsts = large.select("branch", F.col("least").alias("id")).distinct().join(sets, "id")
-        firsts = stored(firsts.select("branch", F.col("places").alias("first_places")), "first-sets")
-        equal = F.size(F.filter(F.zip_with("places", "first_places", lambda x, y: x == y), lambda same: same))
-        met = stored(large.join(sets, "id").join(firsts, "branch").select("id", "branch", "least", equal.alias("equal")), "met-sets")
-        links.append(met.where((F.col("equal") >= least_equal) & (F.col("id") != F.col("least"))).select(F.col("id").alias("a"), F.col("least").alias("b")))
-        rest = met.where((F.col("equal") < SAME) | (F.col("id") == F.col("least")))
-        nodes = rest.join(sets, "id").select("id", F.explode(_branches(F.col("branch"), F.col("places"), similarity)).alias("branch"))
+    values = F.transform(F.slice("places", 1, SEARCHED), lambda value, i: F.xxhash64(i, value))
+    nodes = _sized(sets.select("id", F.explode(values).alias("branch")))
+    nodes = _sized(_rarest(nodes, places_in_common(recall, similarity, SEARCHED)))
+    links, loose = _settle(nodes, sets, least_equal)
+    if loose is not None:
+        sets = stored(sets.join(loose.select("id"), "id", "left_semi"), "loose-sets")
+        roots = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _branches(t.cast("long"), F.col("places"), similarity))
+        nodes = sets.select("id", F.explode(F.flatten(roots)).alias("branch"))
+        for _ in range(DEPTH):
+            more, loose = _settle(_sized(nodes), sets, least_equal)
+            links += more
+            if loose is None:
+                break
+            nodes = loose.join(sets, "id").select("id", F.explode(_branches(F.col("branch"), F.col("places"), similarity)).alias("branch"))
+        else:
+            links.append(loose.select(F.col("id").alias("a"), F.col("least").alias("b")))
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
